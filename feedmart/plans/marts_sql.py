@@ -13,10 +13,15 @@ FEED = ("row_id, order_id, order_date, ship_date, ship_mode, customer_id, custom
         "country, city, state, postal_code, region, product_id, category, sub_category, product_name, "
         "sales, quantity, discount, profit")
 
-DEDUP_CTE = f"""dedup AS (
-  SELECT *, count(*) OVER (PARTITION BY {FEED}) AS copies FROM order_lines
+
+def dedup_cte(source: str = "order_lines") -> str:
+    return f"""dedup AS (
+  SELECT *, count(*) OVER (PARTITION BY {FEED}) AS copies FROM {source}
   QUALIFY row_number() OVER (PARTITION BY {FEED} ORDER BY file_name, row_pos) = 1)"""
 
+
+DEDUP_CTE = dedup_cte()
+
 BASIC_CTE = f"""basic AS (
   SELECT file_name, row_pos, row_id, order_id, {sql_date('order_date')} AS order_date,
          {sql_date('ship_date')} AS ship_date, ship_mode, customer_id,
@@ -51,7 +56,10 @@ def _same(a: str, b: str, cols: list[str]) -> str:
     return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in cols)
 
 
-MART_CTES = f"""{CLEAN_CTES},
+def mart_ctes(source: str = "order_lines") -> str:
+    return f"""{dedup_cte(source)},
+{BASIC_CTE},
+{STRICT_CTE},
 seg_keys AS {first_key(['segment'], 'segment_id')},
 sub_keys AS {first_key(['sub_category'], 'sub_category_id')},
 geo_keys AS {first_key(['country', 'state', 'postal_code'], 'geography_id', nulls_zero=False)},
@@ -94,6 +102,9 @@ category_hierarchy AS (
   LEFT JOIN dim_product_category c
     ON p.sub_category_id = c.sub_category_id AND p.category IS NOT DISTINCT FROM c.category)"""
 
+
+MART_CTES = mart_ctes()
+
 DEDUPE_FEED_ROWS_SQL = f"WITH {DEDUP_CTE}\nSELECT file_name, row_pos, {FEED}, copies FROM dedup"
 CLEAN_BASIC_SQL = f"WITH {DEDUP_CTE},\n{BASIC_CTE}\nSELECT * FROM basic"
 CLEAN_STRICT_SQL = f"WITH {CLEAN_CTES}\nSELECT * FROM strict"
@@ -154,13 +165,17 @@ _STATS = [("Customer_Dimension", "dim_customer", "customer_id"),
           ("Region_Dimension", "dim_region", "region_id"),
           ("Sales_Fact", "fact_sales", "order_id")]
 
-MART_STATS_SQL = f"WITH {MART_CTES}\n" + "\nUNION ALL\n".join(
+def mart_stats_sql(ctes: str) -> str:
+    return f"WITH {ctes}\n" + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS mart_name, (SELECT count(*) FROM {t}) AS row_count, "
     f"(SELECT count(*) FROM (SELECT DISTINCT {k} FROM {t})) AS distinct_key_count, "
     + ("(SELECT count(*) FROM (SELECT DISTINCT date_id FROM fact_sales))" if t == "fact_sales"
        else "CAST(NULL AS BIGINT)") + " AS distinct_date_id_count"
     for name, t, k in _STATS)
 
+
+MART_STATS_SQL = mart_stats_sql(MART_CTES)
+
 SUB_CATEGORY_CONFLICTS_SQL = f"""
 WITH {CLEAN_CTES}
 SELECT c.sub_category, c.categories, coalesce(p.product_count, 0) AS product_count FROM (
