@@ -92,3 +92,25 @@ def attach_key(df: DataFrame, keys: DataFrame, key_cols: Sequence[str], out: str
     joined = df.join(renamed, cond, "left")
     val = F.col("__kid") if missing is None else F.coalesce(F.col("__kid"), F.lit(missing).cast("bigint"))
     return joined.withColumn(out, val).drop("__kid", *[f"__k_{c}" for c in key_cols])
+
+
+def dense_ids(df: DataFrame, key_cols: Sequence[str], out: str, start: Column | int = 1,
+              buckets: int = 1024) -> DataFrame:
+    """Adds distinct consecutive ids start, start+1, ... to rows with distinct `key_cols`.
+
+    Rows are spread over `buckets` hash buckets of the key; each bucket is
+    numbered in key order and offset by the sizes of the buckets before it, so
+    the numbering is deterministic and no task sees more than its bucket.
+    `start` may be a Column holding one value, such as a broadcast maximum.
+    """
+    key_cols = list(key_cols)
+    b = df.withColumn("__bucket", F.pmod(F.xxhash64(*key_cols), F.lit(buckets)))
+    sizes = b.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    within = Window.partitionBy("__bucket").orderBy(*[F.col(c) for c in key_cols])
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    return (b.withColumn("__rn", F.row_number().over(within))
+            .join(F.broadcast(offsets), "__bucket")
+            .withColumn(out, (start_col + F.col("__off") + F.col("__rn") - 1).cast("bigint"))
+            .drop("__bucket", "__rn", "__off"))
