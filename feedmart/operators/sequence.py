@@ -51,14 +51,6 @@ def number_rows(df: DataFrame, order: Sequence[str], bucket_on: str, out: str,
             .drop(bkt, "__rn", "__off"))
 
 
-def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def first_appearance_key(rows: DataFrame, key_cols: Sequence[str], out: str,
                          nulls_get_zero: bool = True,
                          order: Sequence[str] = ("file_name", "row_pos")) -> DataFrame:
@@ -114,3 +106,40 @@ def dense_ids(df: DataFrame, key_cols: Sequence[str], out: str, start: Column |
             .join(F.broadcast(offsets), "__bucket")
             .withColumn(out, (start_col + F.col("__off") + F.col("__rn") - 1).cast("bigint"))
             .drop("__bucket", "__rn", "__off"))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Adds `out`: 1, 2, ... in `order` over the whole DataFrame, with a distributed sort.
+
+    The rows are range-partitioned and sorted by `order`; within a sorted
+    partition, `monotonically_increasing_id` holds the partition index in its
+    upper bits and the row's place in its lower bits. A row's rank is its place
+    plus the sizes of the partitions before it. Only the table of partition
+    sizes (one row per partition) is combined in one place, and it is small
+    by construction, so it is broadcast.
+    """
+    sorted_ = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
+    sorted_ = sorted_.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() \
+        else sorted_.persist()
+    part = F.shiftright(F.col("__mid"), 33)
+    sizes = sorted_.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    place = F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))
+    return (sorted_.withColumn("__part", part)
+            .join(F.broadcast(offsets), "__part")
+            .withColumn(out, F.col("__off") + place + 1)
+            .drop("__part", "__off", "__mid"))
+
+
+def ntile_from_rank(rank: Column, n_rows: int, tiles: int) -> Column:
+    """The `ntile(tiles)` group (1-based) of a 1-based rank among `n_rows` rows.
+
+    Groups differ in size by at most one, larger groups first, as `ntile` does.
+    """
+    q, r = divmod(n_rows, tiles)
+    big = r * (q + 1)
+    if q == 0:
+        return rank.cast("int")
+    return F.when(rank <= big, F.floor((rank - 1) / (q + 1)) + 1) \
+        .otherwise(F.lit(r) + F.floor((rank - big - 1) / q) + 1).cast("int")
