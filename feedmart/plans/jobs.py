@@ -6,7 +6,7 @@ in parallel, overwriting earlier output. The returned DataFrame is the job's
 headline table.
 
 Output goes to `out_dir` when given, else below the folder named by the
-session setting `feedmart.output.dir`, else below the SQL warehouse folder.
+session setting `spark.feedmart.output.dir`, else below the SQL warehouse folder.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ class NoReadableFileError(RuntimeError):
 def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     if out_dir:
         return out_dir.rstrip("/")
-    base = spark.conf.get("feedmart.output.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.feedmart.output.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/{name}"
 
 

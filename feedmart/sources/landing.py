@@ -30,7 +30,7 @@ from feedmart.functions.parse import (
     drop_trailing_cr, header_columns, null_if_token, split_literal, split_quoted, strip_line,
 )
 from feedmart.operators.sequence import number_rows
-from feedmart.schema import FEED_COLUMNS, FEED_COLS
+from feedmart.schema import FEED_COLUMNS
 
 TYPED = "typed"
 RAW = "raw"
@@ -107,6 +107,13 @@ def quarantined_files(feed_files: DataFrame, lines: DataFrame, folder: str = "in
             .select("file_name", "__e.reader", "__e.reason", "__e.first_bad_line"))
 
 
+def long_row_files(lines: DataFrame, reader: str = TYPED) -> DataFrame:
+    """(file_name, first_bad_line) of the files in `lines` that `reader` must skip."""
+    col = "__typed_bad" if reader == TYPED else "__raw_bad"
+    return (_long_rows(_with_headers(lines)).filter(F.col(col).isNotNull())
+            .select("file_name", F.col(col).alias("first_bad_line")))
+
+
 def _name_fields(df: DataFrame, fields: str, header: str, nullify: bool) -> DataFrame:
     cols = []
     for c, h in FEED_COLUMNS:
@@ -154,5 +161,3 @@ def landing_lines(feed_files: DataFrame, lines: DataFrame, folder: str = "incomi
     return lines.join(files, "file_name", "left_semi")
 
 
-def feed_columns(df: DataFrame) -> list[str]:
-    return ["file_name", "row_pos"] + FEED_COLS
