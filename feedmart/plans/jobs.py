@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import cleansing, marts as m, reports
-from feedmart.sources import landing, sinks, tables
+from feedmart.sources import folder, landing, sinks, tables
 
 LANDING = "incoming"
 
@@ -68,8 +68,19 @@ def quality_report_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes Inconsistencies_Summary, Inconsistencies_Examples, Quality_Report,
     plus the manifest and the quarantined files, and returns the summary.
     """
-    out = output_dir(spark, "quality_report", out_dir)
-    files, all_lines, lines = _landing(spark, data_dir)
+    files, all_lines, _ = _landing(spark, data_dir)
+    return quality_report(spark, files, all_lines, output_dir(spark, "quality_report", out_dir))
+
+
+def quality_report_for_folder(spark: SparkSession, landing_path: str, out_dir: str) -> DataFrame:
+    """The quality report over the delimited files of a real landing folder."""
+    all_lines = folder.read_lines(spark, landing_path)
+    files = folder.list_folder(spark, landing_path, LANDING, lines=all_lines)
+    return quality_report(spark, files, all_lines, out_dir)
+
+
+def quality_report(spark: SparkSession, files: DataFrame, all_lines: DataFrame, out: str) -> DataFrame:
+    lines = landing.landing_lines(files, all_lines, LANDING)
     rows = reuse(landing.read_feed_typed(lines))
     headers = _landing_headers(files)
     quarantine = landing.quarantined_files(files, all_lines, LANDING).filter(F.col("reader") == landing.TYPED)
@@ -95,10 +106,21 @@ def data_marts_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Fails with `NoReadableFileError`, before writing anything, when no landing
     file is readable. Returns the mart statistics.
     """
-    out = output_dir(spark, "data_marts", out_dir)
-    files, all_lines, lines = _landing(spark, data_dir)
+    files, all_lines, _ = _landing(spark, data_dir)
+    return data_marts(spark, files, all_lines, output_dir(spark, "data_marts", out_dir), data_dir)
+
+
+def data_marts_for_folder(spark: SparkSession, landing_path: str, out_dir: str) -> DataFrame:
+    """The data marts job over the delimited files of a real landing folder."""
+    all_lines = folder.read_lines(spark, landing_path)
+    files = folder.list_folder(spark, landing_path, LANDING, lines=all_lines)
+    return data_marts(spark, files, all_lines, out_dir, landing_path)
+
+
+def data_marts(spark: SparkSession, files: DataFrame, all_lines: DataFrame, out: str, source: str) -> DataFrame:
+    lines = landing.landing_lines(files, all_lines, LANDING)
     if readable_files(files, all_lines, landing.RAW).limit(1).count() == 0:
-        raise NoReadableFileError(f"no readable landing file under {data_dir}")
+        raise NoReadableFileError(f"no readable landing file under {source}")
     clean = reuse(cleansing.clean_strict(landing.read_feed_raw(lines)))
     marts = m.build_marts(clean)
     sinks.write_marts([(name, df) for name, df, _ in marts.named()], out)

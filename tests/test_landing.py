@@ -165,3 +165,36 @@ def test_quality_report_job_matches_summary_sql_over_typed_rows(spark, sf01, scr
     assert sorted(os.listdir(scratch)) == sorted(
         ["File_Manifest", "Quarantined_Files", "Inconsistencies_Summary", "Inconsistencies_Examples",
          "Quality_Report"])
+
+
+def test_real_folder_reads_like_the_line_table(spark, scratch):
+    # Files made up for the test: a header-only file, a short row, a blank line,
+    # a quoted field holding the separator, a CRLF line end and a hidden file.
+    d = f"{scratch}/landing"
+    os.makedirs(d)
+    head = "|".join(h for _, h in FEED_COLUMNS)
+    body = ["1|O1|2020-01-05|2020-01-08|Std|C1|Ann|Consumer|United States|Alpha|NY|10001|East|P1|Tech|"
+            "Phones|Phone|100.00|2|0.1|20.00\r",
+            "",
+            '2|O2|2020-01-05|2020-01-08|Std|C1|Ann|Consumer|United States|Alpha|NY|10001|East|P2|Tech|'
+            'Cables|"Cable | long"|10.00|1|0|0',
+            "3|O3"]
+    with open(f"{d}/a.csv", "w", newline="") as f:
+        f.write(head + "\n" + "\n".join(body) + "\n")
+    with open(f"{d}/b.csv", "w") as f:
+        f.write(head + "\n")
+    with open(f"{d}/_hidden.csv", "w") as f:
+        f.write(head + "\n")
+    from feedmart.sources import folder, landing as src
+    lines = folder.read_lines(spark, d)
+    got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    assert got == sorted([("a.csv", 0, head), ("a.csv", 1, body[0]), ("a.csv", 2, ""),
+                          ("a.csv", 3, body[2]), ("a.csv", 4, body[3]), ("b.csv", 0, head)])
+    rows = src.read_feed_typed(lines).orderBy("row_pos").collect()
+    assert [r.row_pos for r in rows] == [0, 1, 2]
+    assert rows[1].product_name == "Cable | long" and rows[0].profit == "20.00"
+    assert rows[2].order_id == "O3" and rows[2].order_date is None
+    listing = folder.list_folder(spark, d, "incoming", lines=lines).collect()
+    assert {r.file_name for r in listing} >= {"a.csv", "b.csv"}
+    summary = jobs.quality_report_for_folder(spark, d, f"{scratch}/qr")
+    assert summary.count() >= 1
