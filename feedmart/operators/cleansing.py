@@ -18,26 +18,31 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.parse import matches_zip, parse_date, parse_number
 from feedmart.operators.rules import feed_columns_present
+from feedmart.operators.sequence import decode_ordinal, with_ordinal
 from feedmart.schema import DATE_COLS, ESSENTIAL_COLS, FEED_COLS, MEASURE_COLS
 
 
-def dedupe_rows(df: DataFrame, cols: Sequence[str] = FEED_COLS) -> DataFrame:
+def dedupe_rows(df: DataFrame, cols: Sequence[str] = FEED_COLS, keep_ordinal: bool = False) -> DataFrame:
     """One row per group of rows equal in `cols` (NULL equals NULL), keeping the first.
 
     Adds `copies`, the group size. The group key is the row content itself, so
     the aggregation combines map-side: a group of copies holding a large share
-    of all rows still reaches the shuffle as one row per map task.
+    of all rows still reaches the shuffle as one row per map task. "First" is
+    the minimum of a long ordinal, which keeps the aggregation hash-based.
     """
     cols = list(cols)
-    return (df.groupBy(*cols)
-            .agg(F.min(F.struct("file_name", "row_pos")).alias("__first"),
-                 F.count(F.lit(1)).alias("copies"))
-            .select(F.col("__first.file_name").alias("file_name"),
-                    F.col("__first.row_pos").alias("row_pos"), *cols, "copies"))
+    o, ranks = with_ordinal(df.select("file_name", "row_pos", *cols))
+    firsts = o.groupBy(*cols).agg(F.min("__ord").alias("__ord"), F.count(F.lit(1)).alias("copies"))
+    if keep_ordinal:
+        firsts = firsts.withColumn("__keep", F.col("__ord"))
+    out = decode_ordinal(firsts, ranks)
+    if keep_ordinal:
+        out = out.withColumnRenamed("__keep", "__ord")
+    return out.select("file_name", "row_pos", *cols, "copies", *(["__ord"] if keep_ordinal else []))
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    return dedupe_rows(df).drop("copies")
+def drop_duplicate_rows(df: DataFrame, keep_ordinal: bool = False) -> DataFrame:
+    return dedupe_rows(df, keep_ordinal=keep_ordinal).drop("copies")
 
 
 def fill_missing(df: DataFrame, defaults: dict | None = None) -> DataFrame:
@@ -76,24 +81,27 @@ def keep_valid_postal_code(df: DataFrame) -> DataFrame:
     return df.filter(matches_zip("postal_code"))
 
 
-def clean_basic(df: DataFrame) -> DataFrame:
-    """Dedupe, fill missing names, drop rows missing essentials, then type the columns."""
-    return (feed_columns_present(df)
-            .transform(drop_duplicate_rows)
+def clean_basic(df: DataFrame, keep_ordinal: bool = False) -> DataFrame:
+    """Dedupe, fill missing names, drop rows missing essentials, then type the columns.
+
+    With `keep_ordinal` the rows keep `__ord`, a long ordering them like
+    (file_name, row_pos), for steps that number values by first appearance.
+    """
+    return (drop_duplicate_rows(feed_columns_present(df), keep_ordinal)
             .transform(fill_missing)
             .transform(drop_missing)
             .transform(coerce_types)
-            .select("file_name", "row_pos", *FEED_COLS))
+            .select("file_name", "row_pos", *FEED_COLS, *(["__ord"] if keep_ordinal else [])))
 
 
 STRICT_STEPS = [drop_zero_sales_quantity, drop_ship_before_order,
                 keep_nonnegative_profit, keep_valid_postal_code]
 
 
-def clean_strict(df: DataFrame) -> DataFrame:
+def clean_strict(df: DataFrame, keep_ordinal: bool = False) -> DataFrame:
     """`clean_basic`, then drop zero sales and quantity, early shipments, missing or
     negative profit, and invalid postal codes."""
-    out = clean_basic(df)
+    out = clean_basic(df, keep_ordinal)
     for step in STRICT_STEPS:
         out = out.transform(step)
     return out

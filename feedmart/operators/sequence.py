@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_ROWS = 1 << 20
 
+# Row order as one long: file rank in the upper bits, row position in the lower 40.
+POS_BITS = 40
+POS_MASK = (1 << POS_BITS) - 1
+
 
 def number_rows(df: DataFrame, order: Sequence[str], bucket_on: str, out: str,
                 partition_by: Sequence[str] = (), start: int = 1,
@@ -51,25 +55,58 @@ def number_rows(df: DataFrame, order: Sequence[str], bucket_on: str, out: str,
             .drop(bkt, "__rn", "__off"))
 
 
+def file_ranks(rows: DataFrame) -> DataFrame:
+    """(file_name, __file_rank): the distinct file names of `rows` numbered in name order.
+
+    One row per file; the distinct step combines on every task, so it reads
+    only the file_name column and sends one row per file and task.
+    """
+    files = rows.select("file_name").distinct()
+    return files.withColumn("__file_rank", F.row_number().over(Window.orderBy("file_name")).cast("bigint"))
+
+
+def with_ordinal(rows: DataFrame, ranks: DataFrame | None = None, out: str = "__ord") -> tuple[DataFrame, DataFrame]:
+    """Adds `out`, a long that orders rows like (file_name, row_pos); returns (rows, ranks).
+
+    Aggregating a long keeps Spark on hash aggregation; a minimum over a
+    string or a struct holding one forces a sort-based aggregation. The rank
+    table has one row per file; adaptive execution broadcasts it after
+    measuring its size, and joins it by shuffle when there are too many files.
+    """
+    ranks = ranks if ranks is not None else file_ranks(rows)
+    return (rows.join(ranks, "file_name")
+            .withColumn(out, F.shiftleft(F.col("__file_rank"), POS_BITS) + F.col("row_pos"))
+            .drop("__file_rank")), ranks
+
+
+def decode_ordinal(df: DataFrame, ranks: DataFrame, col: str = "__ord") -> DataFrame:
+    """Replaces the ordinal `col` by file_name and row_pos."""
+    r = ranks.select(F.col("file_name").alias("__fn"), "__file_rank")
+    return (df.join(r, F.shiftright(df[col], POS_BITS) == r["__file_rank"])
+            .withColumn("file_name", F.col("__fn"))
+            .withColumn("row_pos", F.col(col).bitwiseAND(F.lit(POS_MASK)))
+            .drop("__fn", "__file_rank", col))
+
+
 def first_appearance_key(rows: DataFrame, key_cols: Sequence[str], out: str,
-                         nulls_get_zero: bool = True,
-                         order: Sequence[str] = ("file_name", "row_pos")) -> DataFrame:
+                         nulls_get_zero: bool = True) -> DataFrame:
     """One row per distinct `key_cols` tuple with a dense id from 1 by first appearance.
 
-    First appearance is the smallest `order` among `rows` holding the tuple.
-    With `nulls_get_zero`, tuples holding a NULL get no number here (callers
-    turn a missing id into 0); otherwise NULL is an ordinary value.
+    First appearance is the smallest (file_name, row_pos) among `rows`
+    holding the tuple, read from the rows' `__ord` column when they carry one
+    (see `with_ordinal`). With `nulls_get_zero`, tuples holding a NULL get no
+    number here (callers turn a missing id into 0); otherwise NULL is an
+    ordinary value.
     """
     key_cols = list(key_cols)
-    order = list(order)
     src = rows
     if nulls_get_zero:
         for c in key_cols:
             src = src.filter(F.col(c).isNotNull())
-    firsts = (src.groupBy(*key_cols)
-              .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("__first"))
-              .select(*key_cols, *[F.col(f"__first.{c}").alias(c) for c in order]))
-    return number_rows(firsts, order, bucket_on=order[-1], out=out).select(*key_cols, out)
+    if "__ord" not in src.columns:
+        src, _ = with_ordinal(src.select(*key_cols, "file_name", "row_pos"))
+    firsts = src.groupBy(*key_cols).agg(F.min("__ord").alias("__ord"))
+    return number_rows(firsts, ["__ord"], bucket_on="__ord", out=out).select(*key_cols, out)
 
 
 def attach_key(df: DataFrame, keys: DataFrame, key_cols: Sequence[str], out: str,

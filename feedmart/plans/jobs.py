@@ -121,7 +121,7 @@ def data_marts(spark: SparkSession, files: DataFrame, all_lines: DataFrame, out:
     lines = landing.landing_lines(files, all_lines, LANDING)
     if readable_files(files, all_lines, landing.RAW).limit(1).count() == 0:
         raise NoReadableFileError(f"no readable landing file under {source}")
-    clean = reuse(cleansing.clean_strict(landing.read_feed_raw(lines)))
+    clean = reuse(cleansing.clean_strict(landing.read_feed_raw(lines), keep_ordinal=True))
     marts = m.build_marts(clean)
     sinks.write_marts([(name, df) for name, df, _ in marts.named()], out)
     stats = m.mart_stats(marts)

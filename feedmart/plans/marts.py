@@ -14,7 +14,7 @@ from feedmart.sources import tables
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleansing.clean_strict(tables.order_lines(spark, data_dir))
+    return cleansing.clean_strict(tables.order_lines(spark, data_dir), keep_ordinal=True)
 
 
 def _marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, m.Marts]:

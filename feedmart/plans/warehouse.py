@@ -55,7 +55,7 @@ def warehouse_load_job(spark: SparkSession, data_dir: str, prefix: str = "retail
     Returns loaded and rejected row counts per table; rejects are kept in
     `<prefix>_staging.load_rejects`.
     """
-    clean = cleansing.clean_strict(tables.order_lines(spark, data_dir))
+    clean = cleansing.clean_strict(tables.order_lines(spark, data_dir), keep_ordinal=True)
     return wh.load_warehouse(spark, m.build_marts(clean), clean, prefix)
 
 
