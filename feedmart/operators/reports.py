@@ -97,9 +97,12 @@ def file_quality_counts(rows: DataFrame, headers: DataFrame) -> DataFrame:
     is then unpivoted to one row per rule that applies to the file.
     """
     ctx = with_rule_context(rows, headers)
-    aggs = [F.count(F.lit(1)).alias("row_count"), F.first("__header").alias("__hdr")]
+    aggs = [F.count(F.lit(1)).alias("row_count")]
     aggs += [F.count_if(r.fires()).alias(f"__n{i}") for i, r in enumerate(ROW_RULES)]
-    per_file = ctx.groupBy("file_name").agg(*aggs)
+    # Counts only (fixed-width buffers, hash aggregation); the header joins back per file.
+    per_file = (ctx.groupBy("file_name").agg(*aggs)
+                .join(headers.select("file_name", F.col("columns").alias("__hdr")), "file_name", "left")
+                .withColumn("__hdr", F.coalesce(F.col("__hdr"), F.array().cast("array<string>"))))
     entries = []
     for i, r in enumerate(ROW_RULES):
         ok = F.lit(True)

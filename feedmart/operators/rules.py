@@ -127,15 +127,15 @@ def name_conflicts(rows: DataFrame, scope: str = "file") -> DataFrame:
     """Customer names carrying two or more distinct non-NULL customer IDs.
 
     With scope 'file' the test is made per (file_name, customer_name); with
-    'all' across files. min != max over the non-NULL IDs is the same test as a
-    distinct count above one, and it aggregates partially before the shuffle,
-    so a name holding a large share of rows costs one row per map task.
+    'all' across files. Distinct (name, ID) pairs are formed first and then
+    counted, two hash aggregations that both combine before the shuffle, so a
+    name holding a large share of rows costs one row per ID and map task.
     """
     keys = ["file_name", "customer_name"] if scope == "file" else ["customer_name"]
     return (rows.filter(F.col("customer_name").isNotNull() & F.col("customer_id").isNotNull())
-            .groupBy(*keys)
-            .agg(F.min("customer_id").alias("__lo"), F.max("customer_id").alias("__hi"))
-            .filter(F.col("__lo") != F.col("__hi"))
+            .select(*keys, "customer_id").distinct()
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("__ids"))
+            .filter(F.col("__ids") > 1)
             .select(*keys, F.lit(True).alias(CONFLICT_COL)))
 
 

@@ -124,13 +124,18 @@ WAREHOUSE_TABLES: list[tuple[str, str, list[tuple[str, str]]]] = [
 NAMESPACES = ["master", "transaction", "staging"]
 
 
-def create_warehouse(spark: SparkSession, prefix: str = "retail_dwh") -> None:
-    """Creates `<prefix>_master`, `<prefix>_transaction`, `<prefix>_staging` and the nine tables."""
+def create_warehouse(spark: SparkSession, prefix: str = "retail_dwh", location: str | None = None) -> None:
+    """Creates `<prefix>_master`, `<prefix>_transaction`, `<prefix>_staging` and the nine tables.
+
+    With `location`, each table lives at `<location>/<namespace>/<table>`, so a
+    catalog that is recreated finds the tables' data where it was loaded.
+    """
     for ns in NAMESPACES:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}_{ns}")
     for ns, table, cols in WAREHOUSE_TABLES:
         body = ", ".join(f"{c} {t}" for c, t in cols)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}_{ns}.{table} ({body}) USING parquet")
+        where = f" LOCATION '{location.rstrip('/')}/{ns}/{table}'" if location else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}_{ns}.{table} ({body}) USING parquet{where}")
 
 
 def _conform(df: DataFrame, mapping: list[tuple[str, Column]], cols: list[tuple[str, str]]) -> DataFrame:
@@ -183,14 +188,14 @@ def conform_marts(marts: Marts, clean: DataFrame) -> dict[str, DataFrame]:
 
 
 def load_warehouse(spark: SparkSession, marts: Marts, clean: DataFrame,
-                   prefix: str = "retail_dwh") -> DataFrame:
+                   prefix: str = "retail_dwh", location: str | None = None) -> DataFrame:
     """Loads conformed marts into the declared tables, overwriting, and keeps rejects.
 
     Returns one row per table: loaded and rejected row counts. Rejected rows
     are written to `<prefix>_staging.load_rejects` as JSON with the failing
     column, so nothing is dropped silently.
     """
-    create_warehouse(spark, prefix)
+    create_warehouse(spark, prefix, location)
     ns_of = {t: ns for ns, t, _ in WAREHOUSE_TABLES}
     rejects = []
     for table, df in conform_marts(marts, clean).items():
@@ -204,7 +209,10 @@ def load_warehouse(spark: SparkSession, marts: Marts, clean: DataFrame,
     all_rejects = rejects[0]
     for r in rejects[1:]:
         all_rejects = all_rejects.unionByName(r)
-    all_rejects.write.mode("overwrite").saveAsTable(f"{prefix}_staging.load_rejects")
+    writer = all_rejects.write.mode("overwrite")
+    if location:
+        writer = writer.option("path", f"{location.rstrip('/')}/staging/load_rejects")
+    writer.saveAsTable(f"{prefix}_staging.load_rejects")
     parts = []
     for ns, table, _ in WAREHOUSE_TABLES:
         parts.append(spark.table(f"{prefix}_{ns}.{table}").agg(F.count(F.lit(1)).alias("loaded_rows"))

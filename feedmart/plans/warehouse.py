@@ -56,7 +56,7 @@ def warehouse_load_job(spark: SparkSession, data_dir: str, prefix: str = "retail
     `<prefix>_staging.load_rejects`.
     """
     clean = cleansing.clean_strict(tables.order_lines(spark, data_dir), keep_ordinal=True)
-    return wh.load_warehouse(spark, m.build_marts(clean), clean, prefix)
+    return wh.load_warehouse(spark, m.build_marts(clean), clean, prefix, output_dir(spark, prefix))
 
 
 def due_files(feed_files: DataFrame, load_log: DataFrame) -> DataFrame:

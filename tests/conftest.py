@@ -23,7 +23,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session(app="feedmart-tests", master="local[4]", shuffle_partitions=4,
-                      conf={"spark.driver.memory": "4g"})
+                      conf={"spark.driver.memory": "4g",
+                            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="feedmart-wh-"),
+                            "spark.feedmart.output.dir": tempfile.mkdtemp(prefix="feedmart-out-")})
     s.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="feedmart-ckpt-"))
     yield s
