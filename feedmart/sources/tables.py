@@ -13,21 +13,23 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Spreads a scan over the session's cores when it has fewer splits than cores.
 
     A table stored as one small file with one row group is read by a single
-    task, which would then evaluate every per-row expression alone. Large
-    tables have far more splits than cores and are left as they are, so no
-    shuffle is added where the scan is already parallel.
+    task, which would then evaluate every per-row expression alone. Rows are
+    hash-partitioned by their identity `keys`, which is even and deterministic
+    (a round-robin repartition would sort every row first to stay repeatable
+    on retry). Large tables have far more splits than cores and are left as
+    they are, so no shuffle is added where the scan is already parallel.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived feed: one row per data line, feed columns as delivered text."""
-    return spread(load(spark, data_dir, "order_lines"))
+    return spread(load(spark, data_dir, "order_lines"), ("file_name", "row_pos"))
 
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +39,4 @@ def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw physical lines of the landing files: (file_name, line_no, line)."""
-    return spread(load(spark, data_dir, "feed_lines"))
+    return spread(load(spark, data_dir, "feed_lines"), ("file_name", "line_no"))
