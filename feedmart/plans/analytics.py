@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.operators import analytics as a, cleansing
+from feedmart.session import materialize
 from feedmart.sources import tables
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleansing.clean_basic(tables.order_lines(spark, data_dir))
+    return materialize(cleansing.clean_basic(tables.order_lines(spark, data_dir)))
 
 
 def monthly_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

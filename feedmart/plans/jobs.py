@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import cleansing, marts as m, reports
+from feedmart.session import materialize
 from feedmart.sources import folder, landing, sinks, tables
 
 LANDING = "incoming"
@@ -31,26 +32,6 @@ def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> st
     return f"{base.rstrip('/')}/{name}"
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Cuts lineage with a reliable checkpoint when the session names a checkpoint folder.
-
-    Several outputs read the same intermediate; the checkpoint lets them, and
-    any task retried after an executor loss, restart from written data instead
-    of re-reading the source. Without a configured folder the plan is simply
-    recomputed.
-    """
-    if spark_checkpoint_configured(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
-
-
-def spark_checkpoint_configured(spark: SparkSession) -> bool:
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if d and spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(d)
-    return bool(d)
-
-
 def _landing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     files = tables.feed_files(spark, data_dir)
     all_lines = tables.feed_lines(spark, data_dir)
@@ -81,7 +62,7 @@ def quality_report_for_folder(spark: SparkSession, landing_path: str, out_dir: s
 
 def quality_report(spark: SparkSession, files: DataFrame, all_lines: DataFrame, out: str) -> DataFrame:
     lines = landing.landing_lines(files, all_lines, LANDING)
-    rows = reuse(landing.read_feed_typed(lines))
+    rows = materialize(landing.read_feed_typed(lines))
     headers = _landing_headers(files)
     quarantine = landing.quarantined_files(files, all_lines, LANDING).filter(F.col("reader") == landing.TYPED)
     sinks.write_tables([
@@ -121,7 +102,7 @@ def data_marts(spark: SparkSession, files: DataFrame, all_lines: DataFrame, out:
     lines = landing.landing_lines(files, all_lines, LANDING)
     if readable_files(files, all_lines, landing.RAW).limit(1).count() == 0:
         raise NoReadableFileError(f"no readable landing file under {source}")
-    clean = reuse(cleansing.clean_strict(landing.read_feed_raw(lines), keep_ordinal=True))
+    clean = materialize(cleansing.clean_strict(landing.read_feed_raw(lines), keep_ordinal=True))
     marts = m.build_marts(clean)
     sinks.write_marts([(name, df) for name, df, _ in marts.named()], out)
     stats = m.mart_stats(marts)

@@ -1,8 +1,8 @@
 """Mart queries: the seven dimensions, the sales fact, statistics and audits.
 
-All marts derive from the strictly cleaned archived feed. Within one query
-Spark reuses identical shuffle stages, so the cleaned rows feeding several
-marts are computed once per query.
+All marts derive from the strictly cleaned archived feed. The cleaned rows
+are materialized once per query (`session.materialize`), since every mart
+reads them several times.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.operators import cleansing, marts as m
+from feedmart.session import materialize
 from feedmart.sources import tables
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleansing.clean_strict(tables.order_lines(spark, data_dir), keep_ordinal=True)
+    # Every mart reads the cleaned rows more than once (keys and members).
+    return materialize(cleansing.clean_strict(tables.order_lines(spark, data_dir), keep_ordinal=True))
 
 
 def _marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, m.Marts]:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import cleansing, models
+from feedmart.session import materialize
 from feedmart.sources import tables
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleansing.clean_basic(tables.order_lines(spark, data_dir))
+    return materialize(cleansing.clean_basic(tables.order_lines(spark, data_dir)))
 
 
 def profit_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:

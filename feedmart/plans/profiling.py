@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.operators import cleansing, graph, history, profiling
 from feedmart.operators.rules import feed_columns_present
 from feedmart.plans.jobs import output_dir
+from feedmart.session import materialize
 from feedmart.sources import tables
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleansing.clean_basic(tables.order_lines(spark, data_dir))
+    return materialize(cleansing.clean_basic(tables.order_lines(spark, data_dir)))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ skewed shuffle partitions are split), and no web UI.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -53,3 +54,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", fallback)
     return checkpoint_dir(spark)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes `df` once for the several branches of a plan that read it.
+
+    With `spark.checkpoint.dir` set this is a reliable checkpoint in that
+    shared folder, which also cuts the lineage, so a task retried after an
+    executor loss restarts from written data. Without it the rows are
+    persisted in memory and on local disk of the executors.
+    """
+    spark = df.sparkSession
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(d)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
