@@ -2,6 +2,7 @@
 
 from feedmart.functions.parse import (
     DATE_FORMATS,
+    concat_key,
     NUMBER_PATTERN,
     ZIP_PATTERN,
     drop_trailing_cr,
@@ -17,7 +18,7 @@ from feedmart.functions.parse import (
 )
 
 __all__ = [
-    "DATE_FORMATS", "NUMBER_PATTERN", "ZIP_PATTERN", "drop_trailing_cr", "header_columns",
+    "DATE_FORMATS", "NUMBER_PATTERN", "concat_key", "ZIP_PATTERN", "drop_trailing_cr", "header_columns",
     "matches_zip", "month_start", "null_if_token", "parse_date", "parse_number",
     "split_literal", "split_quoted", "strip_line",
 ]

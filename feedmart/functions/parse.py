@@ -102,3 +102,12 @@ def header_columns(c: str | Column) -> Column:
 
 def month_start(c: str | Column) -> Column:
     return F.trunc(to_col(c), "month")
+
+
+def concat_key(*cols: str | Column, sep: str = "_") -> Column:
+    """A readable label of a composite key: parts joined with `sep`, NULL parts as empty text.
+
+    For display only; keys themselves are compared as tuples, since different
+    tuples can give the same joined text.
+    """
+    return F.concat_ws(sep, *[F.coalesce(to_col(c).cast("string"), F.lit("")) for c in cols])

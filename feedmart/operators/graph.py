@@ -17,34 +17,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.operators.sequence import global_rank
+from feedmart.session import materialize
+
 
 def _cut(df: DataFrame) -> DataFrame:
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
-def id_name_components(rows: DataFrame, id_col: str = "customer_id", name_col: str = "customer_name",
-                       max_rounds: int = 100) -> DataFrame:
-    """(id, cluster_id, cluster_size): cluster_id is the smallest id of the component."""
-    spark = rows.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    nodes = rows.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id")).distinct()
+    return materialize(df)
+
+
+def id_name_components(rows: DataFrame, id_col: str = "customer_id", name_col: str = "customer_name") -> DataFrame:
+    """(id, cluster_id, cluster_size): cluster_id is the smallest id of the component.
+
+    IDs are first ranked in code-point order with a distributed sort, so the
+    labels are longs whose minimum is the smallest ID, and every round is a
+    hash aggregation. Every round either lowers at least one label or changes
+    none and stops, so the loop ends after at most as many rounds as the
+    longest shortest path in the graph; it has no cap that could cut it short.
+    """
+    ids = rows.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id")).distinct()
+    ranked = _cut(global_rank(ids, [F.col("id").asc()], "rank"))
     edges = _cut(rows.filter(F.col(id_col).isNotNull() & F.col(name_col).isNotNull())
-                 .select(F.col(id_col).alias("id"), F.col(name_col).alias("name")).distinct())
-    labels = _cut(nodes.withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        name_label = (edges.join(labels, "id").groupBy("name").agg(F.min("label").alias("nl")))
-        id_best = (edges.join(name_label, "name").groupBy("id").agg(F.min("nl").alias("best")))
-        new = _cut(labels.join(id_best, "id", "left")
-                   .select("id", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
+                 .select(F.col(id_col).alias("id"), F.col(name_col).alias("name")).distinct()
+                 .join(ranked, "id").select("rank", "name"))
+    labels = _cut(ranked.select("rank", F.col("rank").alias("label")))
+    while True:
+        name_label = edges.join(labels, "rank").groupBy("name").agg(F.min("label").alias("nl"))
+        id_best = edges.join(name_label, "name").groupBy("rank").agg(F.min("nl").alias("best"))
+        new = _cut(labels.join(id_best, "rank", "left")
+                   .select("rank", F.least(F.col("label"), F.coalesce(F.col("best"), F.col("label"))).alias("label")))
+        changed = (new.join(labels.withColumnRenamed("label", "old"), "rank")
+                   .filter(F.col("label") != F.col("old")).limit(1).count())
         labels.unpersist()
         labels = new
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select(F.col("id").alias(id_col), F.col("label").alias("cluster_id"), "cluster_size"))
+    names = ranked.select(F.col("rank").alias("label"), F.col("id").alias("cluster_id"))
+    return (labels.join(sizes, "label").join(names, "label").join(ranked, "rank")
+            .select(F.col("id").alias(id_col), "cluster_id", "cluster_size"))

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.session import materialize
+
 DEFAULT_BUCKET_ROWS = 1 << 20
 
 # Row order as one long: file rank in the upper bits, row position in the lower 40.
@@ -155,9 +157,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
     sizes (one row per partition) is combined in one place, and it is small
     by construction, so it is broadcast.
     """
-    sorted_ = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
-    sorted_ = sorted_.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() \
-        else sorted_.persist()
+    # The ids depend on how the sorted rows fall into partitions, so the sorted
+    # rows are materialized once and both uses below read the same ids.
+    sorted_ = materialize(df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("__mid"), 33)
     sizes = sorted_.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -161,3 +161,19 @@ def landing_lines(feed_files: DataFrame, lines: DataFrame, folder: str = "incomi
     return lines.join(files, "file_name", "left_semi")
 
 
+
+
+def union_feeds(frames: list[DataFrame]) -> DataFrame:
+    """Stacks feed frames by column name; a column absent from a frame is NULL there.
+
+    Frames are unioned as text, so differing inferred types can never make the
+    union fail or cast values.
+    """
+    if not frames:
+        raise ValueError("no feed frames to stack")
+    as_text = [f.select(*[F.col(c).cast("string").alias(c) if c not in ("row_pos", "line_no") else F.col(c)
+                          for c in f.columns]) for f in frames]
+    out = as_text[0]
+    for f in as_text[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -198,3 +198,14 @@ def test_real_folder_reads_like_the_line_table(spark, scratch):
     assert {r.file_name for r in listing} >= {"a.csv", "b.csv"}
     summary = jobs.quality_report_for_folder(spark, d, f"{scratch}/qr")
     assert summary.count() >= 1
+
+
+def test_union_feeds_aligns_by_name_and_concat_key_labels(spark):
+    from feedmart.functions import concat_key
+    from feedmart.sources.landing import union_feeds
+    a = spark.createDataFrame([("a.csv", 0, "O1", "10001")], "file_name string, row_pos long, order_id string, postal_code string")
+    b = spark.createDataFrame([("b.csv", 0, "O2")], "file_name string, row_pos long, order_id string")
+    rows = union_feeds([a, b]).orderBy("file_name").collect()
+    assert [(r.order_id, r.postal_code) for r in rows] == [("O1", "10001"), ("O2", None)]
+    labels = union_feeds([a, b]).select(concat_key("order_id", "postal_code").alias("k")).collect()
+    assert sorted(r.k for r in labels) == ["O1_10001", "O2_"]
