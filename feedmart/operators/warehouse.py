@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.operators.marts import Marts, category_hierarchy, fact_sales, key_audit, orphan_audit
-from feedmart.operators.sequence import dense_ids
+from feedmart.operators.sequence import dense_ids, with_ordinal
 
 
 def primary_key_audit(segments: DataFrame, customers: DataFrame, sales: DataFrame) -> DataFrame:
@@ -62,17 +62,24 @@ def customer_upsert(clean: DataFrame, customers: DataFrame, segments: DataFrame)
     """Merges the feed's customers into the warehouse customer table.
 
     Source values per customer_id come from its latest line (NULL dates
-    earliest; ties by greater file_name, then row_pos), taken with `max_by`,
-    which aggregates partially so a very active customer costs one row per
+    earliest; ties by greater file_name, then row_pos). The latest line is
+    found with two partial aggregations of fixed-width values (latest date,
+    then largest row ordinal), so a very active customer costs one row per
     map task. Existing keys never change; new customers get fresh keys above
     the current maximum.
     """
-    src = (clean.filter(F.col("customer_id").isNotNull())
-           .groupBy("customer_id")
-           .agg(F.max_by(F.struct("customer_name", "segment"),
-                         F.struct("order_date", "file_name", "row_pos")).alias("__v"))
-           .select("customer_id", F.col("__v.customer_name").alias("s_name"),
-                   F.col("__v.segment").alias("segment")))
+    lines = clean.filter(F.col("customer_id").isNotNull())
+    if "__ord" not in lines.columns:
+        lines, _ = with_ordinal(lines)
+    # Latest order date per customer (NULL dates count as earliest), then the
+    # latest line on that date by the row ordinal: fixed-width aggregates only.
+    day = F.coalesce(F.col("order_date"), F.lit("0001-01-01").cast("date"))
+    lines = lines.withColumn("__day", day)
+    last_day = lines.groupBy("customer_id").agg(F.max("__day").alias("__day"))
+    on_day = lines.join(last_day, ["customer_id", "__day"])
+    last = on_day.groupBy("customer_id").agg(F.max("__ord").alias("__ord"))
+    src = (on_day.join(last, ["customer_id", "__ord"])
+           .select("customer_id", F.col("customer_name").alias("s_name"), "segment"))
     seg = segments.groupBy("segment_name").agg(F.min("segment_id").alias("s_seg"))
     src = src.join(seg, src["segment"] == seg["segment_name"], "left").select("customer_id", "s_name", "s_seg")
 
