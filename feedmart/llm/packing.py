@@ -149,3 +149,8 @@ def pack(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFrame:
 def group_count(documents: int, in_group: int = 8_000) -> int:
     """Groups of about `in_group` documents each."""
     return max(1, round(documents / in_group))
+
+
+def sequences(docs: DataFrame, tokenizer_file: str, capacity: int = 2048) -> DataFrame:
+    """`docs` as packed sequences: each piece with its `ids`, `sequence_id` and `offset` there."""
+    return pack(token_pieces(docs, tokenizer_file, capacity), group_count(docs.count()), capacity)
