@@ -16,19 +16,20 @@ mean number of distinct terms of a document, however many documents there are.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from xxhash import xxh32_hexdigest, xxh32_intdigest, xxh64_intdigest
 
 RAREST, COMMONEST = 2_000, 4
 """A term is used if it is in one of 2,000 documents at least and in one of 4 at most."""
 SHARES = (1.0, *(0.5 ** k for k in range(3, 10) for _ in range(9)))
 """The share of the lexicon in each part: the whole, then nine random parts of each size."""
 HEX = 4
+NONE = "0" * HEX
 
 
 def terms(text: str | None) -> set[bytes]:
@@ -36,8 +37,8 @@ def terms(text: str | None) -> set[bytes]:
     return set((text or "").encode().lower().split())
 
 
-def lexicon(docs: DataFrame) -> dict[bytes, int]:
-    """The terms of all documents within the band, each with the parts of the lexicon that it is in as bits.
+def lexicon(docs: DataFrame) -> dict[int, tuple[int, ...]]:
+    """The terms of all documents within the band, as 64-bit hashes, each with the random parts that it is in.
 
     Each task counts the terms of its texts, and Spark sums these counts.
     """
@@ -52,65 +53,64 @@ def lexicon(docs: DataFrame) -> dict[bytes, int]:
         yield rows(seen)
 
     def rows(seen: Counter) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["term", "n"])
+        hashes = np.fromiter(map(xxh64_intdigest, seen), np.uint64, len(seen)).view(np.int64)
+        return pa.record_batch([pa.array(hashes), pa.array(seen.values(), pa.int64())], ["term", "n"])
 
     total = docs.count()
-    found = (docs.select("text").mapInArrow(counted, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    found = (docs.select("text").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
              .filter((F.col("n") * RAREST >= total) & (F.col("n") * COMMONEST <= total)).select("term").collect())
-    return {bytes(r.term): parts_of(bytes(r.term)) for r in found}
+    return {r.term % 2 ** 64: parts_of(r.term % 2 ** 64) for r in found}
 
 
-def parts_of(term: bytes) -> int:
-    """The randomised parts of the lexicon that hold a term, as bits; the same in every run."""
-    from xxhash import xxh32_intdigest
+def parts_of(term: int) -> tuple[int, ...]:
+    """The random parts of the lexicon that hold a term's hash; the same in every run."""
+    term = term.to_bytes(8, "little")
+    return tuple(k for k, share in enumerate(SHARES) if k and xxh32_intdigest(term, k) < share * 2 ** 32)
 
-    return sum(1 << k for k, share in enumerate(SHARES) if xxh32_intdigest(term, k + 1) < share * 2 ** 32)
 
-
-def signature(text: str | None, lexicon: dict[bytes, int]) -> str:
+def signature(text: str | None, lexicon: dict[int, tuple[int, ...]]) -> str:
     """One hash for each part of the lexicon, `HEX` digits each; zeros where the text has no term of that part.
 
     A text without any term of the lexicon is fingerprinted by all its terms,
     in every place. An empty text has its own fingerprint.
     """
-    from xxhash import xxh32_hexdigest, xxh64_intdigest
-
-    own = terms(text)
-    known = sorted(own & lexicon.keys())
-    if not known:
-        return xxh32_hexdigest(b" ".join(sorted(own)), 7)[:HEX] * len(SHARES)
-    hashes = np.array([xxh64_intdigest(t) for t in known], np.uint64)
-    parts = np.array([lexicon[t] for t in known], np.uint64)
-    out = []
-    for k in range(len(SHARES)):
-        chosen = hashes[(parts >> np.uint64(k) & np.uint64(1)).astype(bool)]
-        out.append(xxh32_hexdigest(chosen.tobytes())[:HEX] if len(chosen) else "0" * HEX)
-    return "".join(out)
-
-
-def fingerprints(lexicon: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A function of a column with an array of texts, giving the array of their signatures."""
-    shared = SparkSession.active().sparkContext.broadcast(lexicon)
-
-    @F.arrow_udf(T.ArrayType(T.StringType()))
-    def signed(arrays: pa.Array) -> pa.Array:
-        return pa.array(([signature(t, shared.value) for t in texts.as_py()] for texts in arrays), pa.list_(pa.string()))
-
-    return signed
-
-
-def likeness(a: Column, b: Column) -> Column:
+    own = sorted(terms(text))
+    chosen: list[list[bytes]] = [[] for _ in SHARES]
+    for term in own:
+        parts = lexicon.get(xxh64_intdigest(term))
+        if parts is not None:
+            chosen[0].append(term)
+            for k in parts:
+                chosen[k].append(term)
+    if not chosen[0]:
+        return xxh32_hexdigest(b" ".join(own), 7)[:HEX] * len(SHARES)
+    return "".join(xxh32_hexdigest(b" ".join(c))[:HEX] if c else NONE for c in chosen)
+
+
+def likeness(a: str, b: str) -> float:
     """The share of equal hashes of two signatures, from 0 to 1, among the parts where either has a term."""
-    none = F.lit("0" * HEX)
-    starts = F.sequence(F.lit(1), F.lit(HEX * len(SHARES)), F.lit(HEX))
-    parts = F.transform(starts, lambda k: F.substring(a, k, F.lit(HEX))), F.transform(starts, lambda k: F.substring(b, k, F.lit(HEX)))
-    either = F.size(F.filter(F.zip_with(*parts, lambda x, y: (x != none) | (y != none)), _true))
-    equal = F.size(F.filter(F.zip_with(*parts, lambda x, y: (x == y) & (x != none)), _true))
-    return F.when(a == b, 1.0).when(either == 0, 0.0).otherwise(equal / either)
+    if a == b:
+        return 1.0
+    pairs = [(a[k:k + HEX], b[k:k + HEX]) for k in range(0, len(a), HEX)]
+    used = [x == y for x, y in pairs if x != NONE or y != NONE]
+    return sum(used) / len(used)
 
 
-def _true(x: Column) -> Column:
-    return x
+def compared(lexicon: dict[int, tuple[int, ...]], text: Column, edited: Column, other: Column) -> Column:
+    """Signatures of a text and its edited form, and the likeness of the first to the second and to another text's."""
+    shared = SparkSession.active().sparkContext.broadcast(lexicon)
+
+    @F.arrow_udf("struct<fingerprint: string, edited_fingerprint: string, near_edited: double, near_next: double>")
+    def compare(*texts: pa.Array) -> pa.Array:
+        rows = []
+        for three in zip(*texts, strict=True):
+            first, second, third = (signature(t.as_py(), shared.value) for t in three)
+            rows.append((first, second, likeness(first, second), likeness(first, third)))
+        columns = zip(*rows, strict=True) if rows else [()] * 4
+        names = ["fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+        return pa.StructArray.from_arrays([pa.array(c, pa.float64() if n.startswith("near") else pa.string()) for n, c in zip(names, columns, strict=True)], names)
+
+    return compare(text, edited, other)
 
 
 def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:

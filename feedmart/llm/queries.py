@@ -75,11 +75,10 @@ def document_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     both = imatch.with_next(docs)
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) as int))"), F.substring("next_text", F.lit(1), half))
-    signed = both.withColumn("edited", edited).withColumn("prints", imatch.fingerprints(terms)(F.array("text", "edited", "next_text")))
-    first, second, after = (F.get("prints", k) for k in range(3))
+    signed = both.withColumn("edited", edited)
     return signed.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                         first.alias("fingerprint"), second.alias("edited_fingerprint"),
-                         imatch.likeness(first, second).alias("near_edited"), imatch.likeness(first, after).alias("near_next"))
+                         imatch.compared(terms, F.col("text"), F.col("edited"), F.col("next_text")).alias("prints")).select(
+                             "doc_id", "n_chars", "edited_sha256", "prints.*")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
