@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import byte_bpe, imatch, language, licenses, likelihood, packing, personal_data, simhash, url_filter
+from feedmart.llm import byte_bpe, imatch, language, licenses, likelihood, packing, personal_data, search, simhash, url_filter
 from feedmart.llm.tables import read, stored
 
 
@@ -101,3 +101,9 @@ URL_RULES = [
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and the rule that says so."""
     return url_filter.judged(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each document whose id is divisible by 20."""
+    docs = read(spark, data_dir, "documents")
+    return search.best_matches(docs, docs.filter("doc_id % 20 = 0"), k=10)
