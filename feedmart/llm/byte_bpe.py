@@ -14,13 +14,12 @@ the bytes that they stand for.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedmart.llm.encoding import WordCacheEncoder
 
@@ -66,29 +65,26 @@ def _token_bytes(path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(path).items()}
 
 
+def decode(ids: bytes | None, ranks_file: str) -> bytes:
+    """The bytes that ids stand for; they are little-endian unsigned 32-bit integers."""
+    return b"".join(map(_token_bytes(ranks_file).__getitem__, memoryview(ids or b"").cast("I")))
+
+
 def encode(text: Column, ranks_file: str) -> Column:
-    """Ids of a text as little-endian unsigned 32-bit integers in one binary value; none for a null or empty text.
+    """(ids, decoded) of a text: its ids as little-endian unsigned 32-bit integers, and the bytes decoded from them.
 
-    `ranks_file` is a path that every executor can open.
+    Both are binary values, empty for a null or empty text. `ranks_file` is a
+    path that every executor can open.
     """
-    @F.arrow_udf(T.BinaryType())
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(ranks_file)
         for texts in batches:
-            yield pa.array((encoder.encode(t.as_py()) for t in texts), pa.binary())
-
-    return ids(text)
-
-
-def decode(ids: Column, ranks_file: str) -> Column:
-    """The bytes that ids made by `encode` stand for; null gives no bytes."""
-    @F.arrow_udf(T.BinaryType())
-    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        get: Callable[[int], bytes] = _token_bytes(ranks_file).__getitem__
-        for values in batches:
-            yield pa.array((b"".join(map(get, memoryview(v.as_py() or b"").cast("I"))) for v in values), pa.binary())
+            ids = pa.array((encoder.encode(t.as_py()) for t in texts), pa.binary())
+            yield pa.StructArray.from_arrays([ids, pa.array((decode(i.as_py(), ranks_file) for i in ids), pa.binary())], ["ids", "decoded"])
+            pa.default_memory_pool().release_unused()
 
-    return text(ids)
+    return encoded(text)
 
 
 def token_spans(text: str | None, ranks_file: str) -> list[tuple[int, int, int]]:

@@ -46,7 +46,7 @@ class WordCacheEncoder:
     keeps `cached` entries at most, none longer than `longest` characters.
     """
 
-    def __init__(self, tokenizer, cached: int = 500_000, longest: int = 64):
+    def __init__(self, tokenizer, cached: int = 300_000, longest: int = 64):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         self.tokenizer, self.longest = tokenizer, longest
         self.words = _Cache(self._whole, cached, longest)

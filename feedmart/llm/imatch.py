@@ -37,8 +37,8 @@ def terms(text: str | None) -> set[bytes]:
     return set((text or "").encode().lower().split())
 
 
-def lexicon(docs: DataFrame) -> dict[int, tuple[int, ...]]:
-    """The terms of all documents within the band, as 64-bit hashes, each with the random parts that it is in.
+def document_frequencies(docs: DataFrame) -> DataFrame:
+    """(term, n): the 64-bit hash of each term and the number of texts that have it.
 
     Each task counts the terms of its texts, and Spark sums these counts.
     """
@@ -56,8 +56,13 @@ def lexicon(docs: DataFrame) -> dict[int, tuple[int, ...]]:
         hashes = np.fromiter(map(xxh64_intdigest, seen), np.uint64, len(seen)).view(np.int64)
         return pa.record_batch([pa.array(hashes), pa.array(seen.values(), pa.int64())], ["term", "n"])
 
+    return docs.select("text").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+
+
+def lexicon(docs: DataFrame) -> dict[int, tuple[int, ...]]:
+    """The terms of all documents within the band, as hashes, each with the random parts that it is in."""
     total = docs.count()
-    found = (docs.select("text").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    found = (document_frequencies(docs)
              .filter((F.col("n") * RAREST >= total) & (F.col("n") * COMMONEST <= total)).select("term").collect())
     return {r.term % 2 ** 64: parts_of(r.term % 2 ** 64) for r in found}
 

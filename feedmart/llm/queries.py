@@ -46,10 +46,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's byte-level BPE ids, and the digest of the bytes decoded from them."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = read(spark, data_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    encoded = byte_bpe.encode(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    both = read(spark, data_dir, "documents").select("doc_id", encoded.alias("bpe")).select("doc_id", "bpe.*")
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from feedmart.llm.imatch import document_frequencies
 from feedmart.llm.tables import stored
 
 K1, B = 1.2, 0.75
-BLOCK = 64
-SHARD_DOCS, QUERY_BLOCK = 20_000, 20_000
+BLOCK = 128
+SHARD_DOCS, QUERY_BLOCK = 16_000, 20_000
 COMMON = 16
 """Terms in at least one of 16 documents of a shard are kept as matrices."""
 BATCH = 128
@@ -43,47 +44,57 @@ def counted_terms(docs: DataFrame) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Counter((t.as_py() or "").encode().lower().split()) for t in batch["text"]]
-            yield pa.record_batch([
-                batch["doc_id"], pa.array((c.total() for c in found), pa.int64()),
-                pa.array((np.fromiter(map(xxh64_intdigest, c), "<u8", len(c)).tobytes() for c in found), pa.binary()),
-                pa.array((np.fromiter(c.values(), "<i4", len(c)).tobytes() for c in found), pa.binary())], ["doc_id", "length", "terms", "times"])
+            rows = []
+            for text in batch["text"]:
+                found = Counter((text.as_py() or "").encode().lower().split())
+                rows.append((found.total(), np.fromiter(map(xxh64_intdigest, found), "<u8", len(found)).tobytes(),
+                             np.fromiter(found.values(), "<i4", len(found)).tobytes()))
+            columns = zip(*rows, strict=True) if rows else [()] * 3
+            yield pa.record_batch([batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True))],
+                                  ["doc_id", "length", "terms", "times"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, length long, terms binary, times binary")
 
 
-def _exploded(rows: DataFrame, schema: str) -> DataFrame:
-    """A row for each term, with `times`."""
+def _term_rows(queries: DataFrame) -> DataFrame:
+    """(query_id, term, times) for each term of each query."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = [np.frombuffer(t.as_py(), "<i8") for t in batch["terms"]]
-            times = np.frombuffer(b"".join(batch["times"].to_pylist()), "<i4")
-            ids = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), [len(t) for t in terms])
-            yield pa.record_batch([pa.array(ids), pa.array(np.concatenate([np.zeros(0, "<i8"), *terms])), pa.array(times)], ["query_id", "term", "times"])
+        for batch in (batch.slice(at, 200) for batch in batches for at in range(0, batch.num_rows, 200)):
+            terms, times = (np.frombuffer(b"".join(batch[c].to_pylist()), kind) for c, kind in (("terms", "<i8"), ("times", "<i4")))
+            ids = np.repeat(batch["doc_id"].to_numpy(), [len(t.as_py()) // 8 for t in batch["terms"]])
+            yield pa.record_batch([pa.array(ids), pa.array(terms), pa.array(times)], ["query_id", "term", "times"])
 
-    return rows.select("doc_id", "terms", "times").mapInArrow(explode, schema)
+    return queries.select("doc_id", "terms", "times").mapInArrow(explode, "query_id long, term long, times int")
 
 
 class Shard:
-    """The index of some documents: weights of terms in documents, without the terms' rarity."""
+    """The index of some documents: weights of the wanted terms in them, without the terms' rarity."""
 
-    def __init__(self, docs: pa.Table, mean_length: float):
+    def __init__(self, docs: pa.Table, mean_length: float, wanted: np.ndarray):
         length = docs["length"].to_numpy()
         order = np.lexsort((docs["doc_id"].to_numpy(), length))
         self.size = len(order)
         self.blocks = -(-self.size // BLOCK)
         self.ids = docs["doc_id"].to_numpy()[order]
-        place = np.empty(self.size, np.int64)
+        place = np.empty(self.size, np.int32)
         place[order] = np.arange(self.size)
-        lists = [len(t.as_py()) // 8 for t in docs["terms"]]
-        terms = np.frombuffer(b"".join(docs["terms"].to_pylist()), "<i8")
-        times = np.frombuffer(b"".join(docs["times"].to_pylist()), "<i4").astype(np.float32)
         norm = (K1 * (1 - B + B * length / max(mean_length, 1e-9))).astype(np.float32)
-        owner = np.repeat(np.arange(self.size), lists)
-        by_term = np.argsort(terms, kind="stable")
-        self.docs = place[owner][by_term].astype(np.int32)
-        self.weights = (times * np.float32(K1 + 1) / (times + norm[owner]))[by_term]
-        self.terms, self.starts, self.counts = np.unique(terms[by_term], return_index=True, return_counts=True)
+        lists, row = [], 0
+        for batch in docs.select(["terms", "times"]).to_batches(max_chunksize=500):
+            sizes = [len(t.as_py()) // 8 for t in batch["terms"]]
+            terms, times = (np.frombuffer(b"".join(batch[c].to_pylist()), kind) for c, kind in (("terms", "<i8"), ("times", "<i4")))
+            owner = np.repeat(np.arange(row, row + len(sizes)), sizes)
+            at = np.minimum(np.searchsorted(wanted, terms), len(wanted) - 1)
+            used = wanted[at] == terms
+            at, owner, times = at[used], owner[used], times[used].astype(np.float32)
+            lists.append((at.astype(np.int32), place[owner], times * np.float32(K1 + 1) / (times + norm[owner])))
+            row += len(sizes)
+        numbers, self.docs, self.weights = map(np.concatenate, zip(*lists, strict=True))
+        by_term = np.argsort(numbers, kind="stable")
+        self.docs, self.weights = self.docs[by_term], self.weights[by_term]
+        self.counts = np.bincount(numbers, minlength=len(wanted))
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.terms = wanted
         common = np.flatnonzero(self.counts * COMMON >= self.size)
         self.row = np.full(len(self.terms), -1)
         self.row[common] = np.arange(len(common))
@@ -99,7 +110,7 @@ class Shard:
         needs = np.zeros((len(queries), len(self.common)), np.float32)
         for q, (terms, weights) in enumerate(queries):
             at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-            there = self.terms[at] == terms
+            there = (self.terms[at] == terms) & (self.counts[at] > 0)
             at, weights = at[there], weights[there].astype(np.float32)
             rare = self.row[at] < 0
             needs[q, self.row[at[~rare]]] = weights[~rare]
@@ -109,25 +120,30 @@ class Shard:
         scores[:, self.size:] = -np.inf
         tiled = scores.reshape(len(queries), self.blocks, BLOCK)
         bound = needs @ self.most + tiled.max(axis=2)
-        first = np.argsort(-bound, axis=1)[:, :-(-k // BLOCK) + 1]  # the most promising blocks set the bar
+        first = np.argsort(-bound, axis=1)[:, :k // BLOCK + 2]  # the most promising blocks set the bar
         chosen = np.zeros(bound.shape, bool)
         np.put_along_axis(chosen, first, True, axis=1)
         self._complete(tiled, needs, chosen)
-        seen = np.where(chosen[:, :, None], tiled, -np.inf).reshape(scores.shape)
+        seen = np.take_along_axis(tiled, first[:, :, None], axis=1).reshape(len(queries), -1)
         bar = np.partition(seen, -k, axis=1)[:, -k] if seen.shape[1] >= k else np.full(len(queries), -np.inf)
         rest = ~chosen & (bound * 1.0001 >= bar[:, None])
         self._complete(tiled, needs, rest)
-        scores = np.where((chosen | rest)[:, :, None], tiled, -np.inf).reshape(scores.shape)
-        for row in scores:
-            some = np.flatnonzero(row >= np.partition(row, -k)[-k]) if len(row) > k else np.arange(len(row))
-            some = some[row[some] > 0]
-            yield self.ids[some], row[some]
+        good = (chosen | rest) & (tiled.max(axis=2) >= bar[:, None])
+        for q in range(len(queries)):
+            blocks = np.flatnonzero(good[q])
+            found = tiled[q, blocks]
+            row, place = np.nonzero(found >= max(bar[q], np.float32(1e-6)))
+            found, ids = found[row, place], self.ids[blocks[row] * BLOCK + place]
+            if len(found) > k:
+                some = found >= np.partition(found, -k)[-k]
+                found, ids = found[some], ids[some]
+            yield ids, found
 
     def _complete(self, scores: np.ndarray, needs: np.ndarray, chosen: np.ndarray) -> None:
         """Adds the common terms' weights in the chosen blocks of each query."""
         for block in np.flatnonzero(chosen.any(axis=0)):
             rows = np.flatnonzero(chosen[:, block])
-            scores[rows, block] += needs[rows] @ self.common[:, block * BLOCK:(block + 1) * BLOCK]
+            scores[rows, block] += (needs if len(rows) == len(needs) else needs[rows]) @ self.common[:, block * BLOCK:(block + 1) * BLOCK]
 
 
 def best_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -144,10 +160,8 @@ def best_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     indexed = counted_terms(docs)
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
     total, length = docs.select(F.count("*"), F.coalesce(F.avg(F.size(words)), F.lit(0.0))).first()
-    wanted = _exploded(asked, "query_id long, term long, times int")
-    holds = _exploded(indexed, "query_id long, term long, times int").groupBy("term").agg(F.count("*").alias("n"))
     weight = F.col("times") * F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    weighted = stored(wanted.join(holds, "term").groupBy("query_id").agg(F.collect_list("term").alias("terms"), F.collect_list(weight).alias("weights")))
+    weighted = stored(_term_rows(asked).join(document_frequencies(docs), "term").groupBy("query_id").agg(F.collect_list("term").alias("terms"), F.collect_list(weight.cast("float")).alias("weights")))
 
     shards, blocks = max(1, round(total / SHARD_DOCS)), max(1, -(-asked.count() // QUERY_BLOCK))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -157,12 +171,13 @@ def best_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     def search(docs: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
         if docs.num_rows and queries.num_rows:
-            shard = Shard(docs, length)
+            shard = Shard(docs, length, np.unique(queries["terms"].combine_chunks().values.to_numpy()))
             for at in range(0, queries.num_rows, BATCH):
                 some = queries.slice(at, BATCH)
                 given = [(np.array(t.as_py()), np.array(w.as_py())) for t, w in zip(some["terms"], some["weights"], strict=True)]
                 for query, (ids, scores) in zip(some["query_id"].to_pylist(), shard.search(given, k), strict=True):
                     found += [(query, i, s) for i, s in zip(ids.tolist(), scores.tolist(), strict=True)]
+            pa.default_memory_pool().release_unused()
         columns = zip(*found, strict=True) if found else [()] * 3
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "doc_id", "score"])
 
