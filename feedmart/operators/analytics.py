@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.parse import month_start
 from feedmart.operators.sequence import global_rank, ntile_from_rank
+from feedmart.session import materialize
 
 
 def monthly_sales_by_region(lines: DataFrame) -> DataFrame:
@@ -170,8 +171,8 @@ def customer_rfm_scores(lines: DataFrame) -> DataFrame:
            .filter(F.col("__last").isNotNull()))
     # The latest order date of all lines is one value, the reference point of recency.
     latest = lines.agg(F.max("order_date")).first()[0]
-    per = per.select("customer_id", F.datediff(F.lit(latest), F.col("__last")).cast("int").alias("recency_days"),
-                     "frequency", "monetary")
+    per = materialize(per.select("customer_id", F.datediff(F.lit(latest), F.col("__last")).cast("int").alias("recency_days"),
+                                 "frequency", "monetary"))
     n = per.count()
     out = per
     for score, order in (("r_score", [F.col("recency_days").asc(), F.col("customer_id").asc()]),

@@ -132,20 +132,27 @@ def line_anomaly_scores(lines: DataFrame) -> DataFrame:
     return both.select("file_name", "row_pos", "score_product", "score_customer", score.alias("score"))
 
 
-def customer_features(lines: DataFrame) -> DataFrame:
-    """Per customer: orders, lines, sales, average discount and share of sales per category."""
-    # Category shares are features; the 50 most common categories give the vector's width.
-    cats = [r[0] for r in lines.filter(F.col("category").isNotNull()).groupBy("category").count()
-            .orderBy(F.col("count").desc(), "category").limit(50).collect()]
-    share = [F.sum(F.when(F.col("category") == c, F.coalesce(F.col("sales"), F.lit(0.0))).otherwise(0.0))
-             .alias(f"__cat{i}") for i, c in enumerate(cats)]
+CATEGORY_BUCKETS = 16
+
+
+def customer_features(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Per customer: orders, lines, sales, average discount and share of sales per category.
+
+    Categories are dealt to a fixed number of features by a hash, so every
+    sale counts, however many categories there are, and none are collected.
+    """
+    bucket = F.pmod(F.xxhash64("category"), F.lit(CATEGORY_BUCKETS))
+    sales = F.coalesce(F.col("sales"), F.lit(0.0))
+    names = [f"__cat{i}" for i in range(CATEGORY_BUCKETS)]
+    share = [F.sum(F.when(F.col("category").isNotNull() & (bucket == i), sales).otherwise(0.0)).alias(name)
+             for i, name in enumerate(names)]
     per = (lines.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
            .agg(F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
                 F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"),
                 F.coalesce(F.avg("discount"), F.lit(0.0)).alias("avg_discount"), *share))
     total = F.greatest(F.col("sales"), F.lit(1e-9))
-    return per.withColumns({f"__cat{i}": F.col(f"__cat{i}") / total for i in range(len(cats))}), \
-        ["orders", "lines", "sales", "avg_discount"] + [f"__cat{i}" for i in range(len(cats))]
+    return (per.withColumns({name: F.col(name) / total for name in names}),
+            ["orders", "lines", "sales", "avg_discount", *names])
 
 
 def customer_kmeans_segments(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

@@ -22,10 +22,6 @@ from feedmart.session import materialize
 
 DEFAULT_BUCKET_ROWS = 1 << 20
 
-# Row order as one long: file rank in the upper bits, row position in the lower 40.
-POS_BITS = 40
-POS_MASK = (1 << POS_BITS) - 1
-
 
 def number_rows(df: DataFrame, order: Sequence[str], bucket_on: str, out: str,
                 partition_by: Sequence[str] = (), start: int = 1,
@@ -58,13 +54,15 @@ def number_rows(df: DataFrame, order: Sequence[str], bucket_on: str, out: str,
 
 
 def file_ranks(rows: DataFrame) -> DataFrame:
-    """(file_name, __file_rank): the distinct file names of `rows` numbered in name order.
+    """(file_name, __file_rank, __span): the files of `rows` numbered in name order.
 
-    One row per file; the distinct step combines on every task, so it reads
-    only the file_name column and sends one row per file and task.
+    `__span` is the same for all files: one more than the largest row position
+    of any. One row per file; the aggregation combines on every task, so it
+    reads two narrow columns and sends one row per file and task.
     """
-    files = rows.select("file_name").distinct()
-    return files.withColumn("__file_rank", F.row_number().over(Window.orderBy("file_name")).cast("bigint"))
+    files = rows.groupBy("file_name").agg(F.max("row_pos").alias("__last"))
+    return files.select("file_name", F.row_number().over(Window.orderBy("file_name")).cast("bigint").alias("__file_rank"),
+                        (F.max("__last").over(Window.partitionBy()) + 1).cast("bigint").alias("__span"))
 
 
 def with_ordinal(rows: DataFrame, ranks: DataFrame | None = None, out: str = "__ord") -> tuple[DataFrame, DataFrame]:
@@ -74,20 +72,31 @@ def with_ordinal(rows: DataFrame, ranks: DataFrame | None = None, out: str = "__
     string or a struct holding one forces a sort-based aggregation. The rank
     table has one row per file; adaptive execution broadcasts it after
     measuring its size, and joins it by shuffle when there are too many files.
+    The long is file rank * span + row position, which holds as long as files
+    times rows of the longest file stay below 2^63; beyond that it raises an
+    error, in every SQL mode, rather than wrap around and lose rows.
     """
     ranks = ranks if ranks is not None else file_ranks(rows)
     return (rows.join(ranks, "file_name")
-            .withColumn(out, F.shiftleft(F.col("__file_rank"), POS_BITS) + F.col("row_pos"))
-            .drop("__file_rank")), ranks
+            .withColumn(out, _ordinal(F.col("__file_rank"), F.col("__span"), F.col("row_pos")))
+            .drop("__file_rank", "__span")), ranks
+
+
+def _ordinal(rank: Column, span: Column, position: Column) -> Column:
+    fits = rank < F.expr(f"{2 ** 63 - 1} div __span")
+    return F.when(fits, rank * span + position).otherwise(
+        F.raise_error(F.lit("too many files and rows to order in one long")).cast("bigint"))
 
 
 def decode_ordinal(df: DataFrame, ranks: DataFrame, col: str = "__ord") -> DataFrame:
     """Replaces the ordinal `col` by file_name and row_pos."""
     r = ranks.select(F.col("file_name").alias("__fn"), "__file_rank")
-    return (df.join(r, F.shiftright(df[col], POS_BITS) == r["__file_rank"])
+    span = ranks.agg(F.max("__span").alias("__span"))  # one row
+    placed = df.crossJoin(F.broadcast(span)).withColumn("__rank", F.expr(f"`{col}` div __span"))
+    return (placed.join(r, F.col("__rank") == F.col("__file_rank"))
             .withColumn("file_name", F.col("__fn"))
-            .withColumn("row_pos", F.col(col).bitwiseAND(F.lit(POS_MASK)))
-            .drop("__fn", "__file_rank", col))
+            .withColumn("row_pos", F.col(col) % F.col("__span"))
+            .drop("__fn", "__file_rank", "__rank", "__span", col))
 
 
 def first_appearance_key(rows: DataFrame, key_cols: Sequence[str], out: str,

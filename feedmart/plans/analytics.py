@@ -9,8 +9,10 @@ from feedmart.session import materialize
 from feedmart.sources import tables
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(cleansing.clean_basic(tables.order_lines(spark, data_dir)))
+def _lines(spark: SparkSession, data_dir: str, shared: tuple[str, ...] = ()) -> DataFrame:
+    """The cleaned lines. A query that reads them several times names the columns to compute once as `shared`."""
+    lines = cleansing.clean_basic(tables.order_lines(spark, data_dir))
+    return materialize(lines.select(*shared)) if shared else lines
 
 
 def monthly_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers per first-order-month cohort and months since."""
-    return a.monthly_cohort_retention(_lines(spark, data_dir))
+    return a.monthly_cohort_retention(_lines(spark, data_dir, ("customer_id", "order_date")))
 
 
 def running_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +62,14 @@ def running_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs bought together in at least three orders."""
-    return a.product_pair_counts(_lines(spark, data_dir))
+    return a.product_pair_counts(_lines(spark, data_dir, ("order_id", "product_id")))
 
 
 def yoy_subcategory_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sub-category's yearly sales against the previous year."""
-    return a.yoy_subcategory_growth(_lines(spark, data_dir))
+    return a.yoy_subcategory_growth(_lines(spark, data_dir, ("sub_category", "order_date", "sales")))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores per customer."""
-    return a.customer_rfm_scores(_lines(spark, data_dir))
+    return a.customer_rfm_scores(_lines(spark, data_dir, ("customer_id", "order_id", "order_date", "sales")))

@@ -22,12 +22,12 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per order month (HyperLogLog++, 0.5% standard error)."""
-    return profiling.approx_distinct_customers_by_month(_lines(spark, data_dir))
+    return profiling.approx_distinct_customers_by_month(cleansing.clean_basic(tables.order_lines(spark, data_dir)))
 
 
 def approx_sales_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of line sales per category, rank error below 0.01%."""
-    return profiling.approx_sales_quantiles_by_category(_lines(spark, data_dir))
+    return profiling.approx_sales_quantiles_by_category(cleansing.clean_basic(tables.order_lines(spark, data_dir)))
 
 
 def heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,7 +129,10 @@ def run_incremental_ingest(spark: SparkSession, data_dir: str, state_dir: str,
     rows = landing.read_feed_typed(lines)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_name").parquet(feed_path))
-    loaded = spark.read.schema(rows.schema).parquet(feed_path).join(due, "file_name", "left_semi")
+    # This run's files are those that its own log entries name; `due` may be computed again after they changed.
+    own = (spark.read.schema(LOG_SCHEMA).parquet(log_path)
+           .filter((F.col("run_id") == run_id) & (F.col("status") == "started")).select("file_name"))
+    loaded = spark.read.schema(rows.schema).parquet(feed_path).join(own, "file_name", "left_semi")
     if stop_after_rows:
         due.unpersist()
         return loaded.select("file_name", "row_pos", *FEED_COLS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedmart.operators import cleansing, reports, rules
@@ -76,6 +77,26 @@ def test_csv_numbers_are_plain_decimal_text(spark):
     assert got == ["10000000", "12.5", "0.1", "-3", None]
 
 
+def test_csv_numbers_keep_every_digit(spark):
+    values = [1e-7, 12.3456789, 1e33, -1.25e-5, 123456789.125, -9.87654321e12, 0.0, 5e-324]
+    text = [r[0] for r in spark.createDataFrame([(v,) for v in values], "x double").select(sinks.plain_decimal_text(F.col("x"))).collect()]
+    assert [float(t) for t in text] == values
+    assert not any("E" in t for t in text)
+    assert text[:3] == ["0.0000001", "12.3456789", "1" + "0" * 33]
+
+
+def test_row_order_survives_huge_positions_and_ranks(spark):
+    from feedmart.operators.sequence import decode_ordinal, file_ranks, with_ordinal
+    rows = spark.createDataFrame([("b", 1 << 41), ("a", 5), ("b", 0), ("a", 0)], "file_name string, row_pos long")
+    ranks = file_ranks(rows).withColumn("__file_rank", F.col("__file_rank") + 4_000_000)
+    ordered, _ = with_ordinal(rows, ranks)
+    assert [tuple(r)[:2] for r in ordered.orderBy("__ord").collect()] == [("a", 0), ("a", 5), ("b", 0), ("b", 1 << 41)]
+    back = decode_ordinal(ordered.select("__ord"), ranks).select("file_name", "row_pos")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    with pytest.raises(Exception, match="too many files"):
+        with_ordinal(rows, ranks.withColumn("__file_rank", F.col("__file_rank") + (1 << 40)))[0].collect()
+
+
 def test_marts_match_the_hand_derived_counts_and_keys(spark):
     from feedmart.operators import marts as m
     clean = cleansing.clean_strict(landing.read_feed_typed(_lines(spark)), keep_ordinal=True)

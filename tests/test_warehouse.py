@@ -68,7 +68,8 @@ def test_incremental_ingest_is_idempotent_and_resumable(spark, sf01, scratch):
     assert warehouse.run_incremental_ingest(spark, sf01, f"{scratch}/a").count() == 0
     # A run that stops after writing rows, before logging them done, then a rerun.
     warehouse.run_incremental_ingest(spark, sf01, f"{scratch}/b", stop_after_rows=True)
-    warehouse.run_incremental_ingest(spark, sf01, f"{scratch}/b")
+    resumed = warehouse.run_incremental_ingest(spark, sf01, f"{scratch}/b")
+    assert canon(rows_of(resumed)) == expected
     final = canon(rows_of(spark.read.parquet(f"{scratch}/b/feed").select(*spark.read.parquet(
         f"{scratch}/a/feed").columns)))
     assert final == canon(rows_of(spark.read.parquet(f"{scratch}/a/feed")))
