@@ -191,24 +191,26 @@ def as_text(spans: Column) -> Column:
         ":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-@F.arrow_udf(T.StringType())
-def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts with each span replaced by its kind in brackets, such as `[email]`; overlapping spans become one."""
-    def mask(text: str | None, spans: list[dict] | None) -> str | None:
-        if text is None or not spans:
-            return text
-        out, at = [], 0
-        for s in spans:
-            if s["start"] >= at:
-                out += [text[at:s["start"]], f"[{KINDS[s['kind']]}]"]
-            at = max(at, s["end"])
-        return "".join(out) + text[at:]
-
-    return pa.array((mask(t.as_py(), s.as_py()) for t, s in zip(texts, spans, strict=True)), pa.string())
+def mask(text: str | None, signs: frozenset[str]) -> str | None:
+    """A text with each accepted span replaced by its kind in brackets, such as `[email]`; overlapping spans become one."""
+    if text is None:
+        return None
+    out, at = [], 0
+    for start, kind, end, base, sign in find_spans(text):
+        if base or sign in signs:
+            if start >= at:
+                out += [text[at:start], f"[{KINDS[kind]}]"]
+            at = max(at, end)
+    return "".join(out) + text[at:] if out else text
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """`docs` with personal data in `text` masked and `n_chars`, if there, brought up to date; null texts stay null."""
-    signs = learned_signs(docs.select(candidates("text").alias("spans")))
-    clean = docs.withColumn("text", masked(F.col("text"), accepted(candidates("text"), signs)))
+    signs = frozenset(learned_signs(docs.select(candidates("text").alias("spans"))))
+
+    @F.arrow_udf(T.StringType())
+    def masked(texts: pa.Array) -> pa.Array:
+        return pa.array((mask(t.as_py(), signs) for t in texts), pa.string())
+
+    clean = docs.withColumn("text", masked(F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean

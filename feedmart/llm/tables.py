@@ -7,7 +7,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Hands Python `rows` texts at a time, unless the session has its own setting.
+
+    Texts are long, so Spark's usual 10,000 rows would fill much memory in
+    executors and in their Python workers.
+    """
+    if spark.conf.get(BATCH_ROWS, None) is None:
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
