@@ -163,8 +163,9 @@ def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2)
     content = F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))
     kept = (near_duplicates(docs, words, max_bits, content).groupBy("root", "doc_id", "row").agg(F.count("*").alias("copies"))
             .groupBy("root").agg(F.min_by(F.struct("row", "copies"), F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept")))
+    # Always a merge join: the kept rows grow with the documents, so a plan for small tables would not last
     kept = stored(kept.select(F.col("kept.row").alias("_row"), F.col("kept.copies").alias("_copies")))
     marked = docs.withColumn("_row", content)
-    once = marked.join(kept.filter("_copies = 1").select("_row"), "_row", "left_semi")
+    once = marked.join(kept.filter("_copies = 1").select("_row").hint("merge"), "_row", "left_semi")
     repeated = marked.join(kept.filter("_copies > 1").select("_row"), "_row", "left_semi").dropDuplicates(["_row"])
     return once.unionByName(repeated).drop("_row")
