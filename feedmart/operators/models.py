@@ -104,31 +104,35 @@ def negative_profit_classifier(lines: DataFrame, holdout_pct: int = 20) -> tuple
 ANOMALY_MEASURES = ["sales", "quantity", "discount", "profit"]
 
 
+PRIOR_LINES = 10
+
+
 def line_anomaly_scores(lines: DataFrame) -> DataFrame:
     """Robust z-scores of each line's measures against its product's and customer's lines.
 
     For every measure, the median and the median absolute deviation (MAD)
     are taken per product and per customer with `percentile_approx`, a
     mergeable sketch. A line's score is its largest |x - median| / (1.4826 *
-    MAD) over measures and both groupings; lines are ranked by score.
+    spread) over measures and both groupings; lines are ranked by score. The
+    spread is the group's MAD, averaged with the mean deviation of all lines
+    as if that came from `PRIOR_LINES` more of its lines. So a small or uniform
+    group gives moderate scores, and none is infinite.
     """
     parts = []
     for key in ("product_id", "customer_id"):
-        med = lines.groupBy(key).agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"__med_{m}")
-                                       for m in ANOMALY_MEASURES])
-        dev = lines.join(med, key, "left").withColumns(
-            {f"__dev_{m}": F.abs(F.col(m) - F.col(f"__med_{m}")) for m in ANOMALY_MEASURES})
-        mad = dev.groupBy(key).agg(*[F.percentile_approx(f"__dev_{m}", 0.5, 1000).alias(f"__mad_{m}")
-                                     for m in ANOMALY_MEASURES])
-        scored = dev.join(mad, key, "left").select(
-            "file_name", "row_pos",
-            F.greatest(*[F.when(F.col(f"__mad_{m}") > 0, F.col(f"__dev_{m}") / (1.4826 * F.col(f"__mad_{m}")))
-                         .when(F.col(f"__dev_{m}") > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))
-                         for m in ANOMALY_MEASURES]).alias(f"score_{key.split('_')[0]}"))
-        parts.append(scored)
+        med = lines.groupBy(key).agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"__med_{m}") for m in ANOMALY_MEASURES])
+        dev = lines.join(med, key, "left").select("file_name", "row_pos", key, *[
+            F.abs(F.col(m) - F.col(f"__med_{m}")).alias(f"__dev_{m}") for m in ANOMALY_MEASURES])
+        overall = dev.agg(*[F.avg(f"__dev_{m}").alias(f"__all_{m}") for m in ANOMALY_MEASURES])  # one row
+        mad = dev.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), *[
+            F.percentile_approx(f"__dev_{m}", 0.5, 1000).alias(f"__mad_{m}") for m in ANOMALY_MEASURES])
+        spread = {m: (F.col("__n") * F.col(f"__mad_{m}") + PRIOR_LINES * F.col(f"__all_{m}")) / (F.col("__n") + PRIOR_LINES)
+                  for m in ANOMALY_MEASURES}
+        parts.append(dev.join(mad, key, "left").crossJoin(F.broadcast(overall)).select("file_name", "row_pos", F.greatest(*[
+            F.when(F.col(f"__dev_{m}") > 0, F.col(f"__dev_{m}") / (1.4826 * spread[m])).otherwise(F.lit(0.0))
+            for m in ANOMALY_MEASURES]).alias(f"score_{key.split('_')[0]}")))
     both = parts[0].join(parts[1], ["file_name", "row_pos"])
-    score = F.greatest(F.coalesce(F.col("score_product"), F.lit(0.0)),
-                       F.coalesce(F.col("score_customer"), F.lit(0.0)))
+    score = F.greatest(F.coalesce("score_product", F.lit(0.0)), F.coalesce("score_customer", F.lit(0.0)))
     return both.select("file_name", "row_pos", "score_product", "score_customer", score.alias("score"))
 
 

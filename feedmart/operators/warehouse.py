@@ -9,11 +9,14 @@ table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.operators.marts import Marts, category_hierarchy, fact_sales, key_audit, orphan_audit
 from feedmart.operators.sequence import dense_ids, with_ordinal
+from feedmart.session import materialize
 
 
 def primary_key_audit(segments: DataFrame, customers: DataFrame, sales: DataFrame) -> DataFrame:
@@ -66,7 +69,8 @@ def customer_upsert(clean: DataFrame, customers: DataFrame, segments: DataFrame)
     found with two partial aggregations of fixed-width values (latest date,
     then largest row ordinal), so a very active customer costs one row per
     map task. Existing keys never change; new customers get fresh keys above
-    the current maximum.
+    the current maximum. `loaded_at` is the time of a row's last change. The
+    result has all columns of `customers`, so a later feed can be merged into it.
     """
     lines = clean.filter(F.col("customer_id").isNotNull())
     if "__ord" not in lines.columns:
@@ -87,7 +91,8 @@ def customer_upsert(clean: DataFrame, customers: DataFrame, segments: DataFrame)
                                                   F.col("customer_key").asc())
     tgt = (customers.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
            .select("customer_id", F.col("customer_key").alias("t_key"),
-                   F.col("customer_name").alias("t_name"), F.col("segment_id").alias("t_seg")))
+                   F.col("customer_name").alias("t_name"), F.col("segment_id").alias("t_seg"),
+                   F.col("loaded_at").alias("t_loaded")))
 
     merged = (src.withColumn("__in_src", F.lit(True))
               .join(tgt.withColumn("__in_tgt", F.lit(True)), "customer_id", "full_outer"))
@@ -103,11 +108,13 @@ def customer_upsert(clean: DataFrame, customers: DataFrame, segments: DataFrame)
     inserts = dense_ids(staged.filter(F.col("action") == "insert"), ["customer_id"], "customer_key",
                         start=int(max_key) + 1)
     rest = staged.filter(F.col("action") != "insert").withColumn("customer_key", F.col("t_key"))
+    now = F.current_timestamp().cast(customers.schema["loaded_at"].dataType)
     take_src = F.col("action").isin("insert", "update", "unchanged")
     return (inserts.unionByName(rest)
             .select("customer_key", "customer_id",
                     F.when(take_src, F.col("s_name")).otherwise(F.col("t_name")).alias("customer_name"),
                     F.when(take_src, F.col("s_seg")).otherwise(F.col("t_seg")).cast("int").alias("segment_id"),
+                    F.when(F.col("action").isin("insert", "update"), now).otherwise(F.col("t_loaded")).alias("loaded_at"),
                     "action"))
 
 
@@ -145,25 +152,36 @@ def create_warehouse(spark: SparkSession, prefix: str = "retail_dwh", location:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}_{ns}.{table} ({body}) USING parquet{where}")
 
 
-def _conform(df: DataFrame, mapping: list[tuple[str, Column]], cols: list[tuple[str, str]]) -> DataFrame:
-    """Casts source columns to declared types; adds `__reject` naming the first failing column."""
-    out = []
-    problem = None
-    for (name, sql_type), (_, src) in zip(cols, mapping):
-        base_type = "STRING" if sql_type.startswith("VARCHAR") else sql_type
-        cast = src.cast("string") if base_type == "STRING" else src.try_cast(base_type.lower())
-        bad = src.isNotNull() & cast.isNull()
+def _conform(df: DataFrame, columns: list[Column], declared: list[tuple[str, str]], distinct: bool) -> DataFrame:
+    """The declared columns in their types, with `__problems`: each value that its column can't hold unchanged.
+
+    A problem is (column_name, text_value, number_value), with the value as it came.
+    """
+    offered = df.select(*[c.alias(name) for c, (name, _) in zip(columns, declared, strict=True)])
+    offered = offered.distinct() if distinct else offered
+    values, problems = [], []
+    for name, sql_type in declared:
+        value = F.col(name)
         if sql_type.startswith("VARCHAR"):
-            n = int(sql_type[len("VARCHAR("):-1])
-            bad = bad | (F.length(cast) > n)
-        check = F.when(bad, F.lit(name))
-        problem = check if problem is None else F.coalesce(problem, check)
-        out.append(cast.alias(name))
-    return df.select(*out, problem.alias("__reject"))
+            fits, cast = F.length(value) <= int(sql_type[len("VARCHAR("):-1]), value
+        elif sql_type in ("STRING", "DATE"):
+            fits, cast = F.lit(True), value
+        else:
+            cast = value.try_cast(sql_type.lower())
+            fits = F.coalesce(cast.cast("double") == value.cast("double"), F.lit(False))
+        text = sql_type.startswith("VARCHAR")
+        problems.append(F.when(value.isNotNull() & ~fits, F.struct(
+            F.lit(name).alias("column_name"), (value if text else F.lit(None)).cast("string").alias("text_value"),
+            (F.lit(None) if text or sql_type in ("STRING", "DATE") else value).cast("double").alias("number_value"))))
+        values.append(cast.alias(name))
+    return offered.select(*values, F.array_compact(F.array(*problems)).alias("__problems"))
 
 
 def conform_marts(marts: Marts, clean: DataFrame) -> dict[str, DataFrame]:
-    """Each declared table as conformed rows with a `__reject` column (NULL when the row fits)."""
+    """The rows offered to each declared table, with the `__problems` of each.
+
+    Dimensions offer the distinct combinations of their declared columns, Sales every line.
+    """
     hierarchy = category_hierarchy(marts.product, marts.product_category)
     fact = fact_sales(clean, marts.time, marts.geography, on="natural")
     sources = {
@@ -171,7 +189,7 @@ def conform_marts(marts: Marts, clean: DataFrame) -> dict[str, DataFrame]:
         "Customers": (marts.customer, [("CustomerID", F.col("customer_id")),
                                        ("CustomerName", F.col("customer_name")),
                                        ("SegmentID", F.col("segment_id"))]),
-        "ProductCategories": (marts.product_category.select("category_id", "category_name").distinct(),
+        "ProductCategories": (marts.product_category,
                               [("CategoryID", F.col("category_id")), ("CategoryName", F.col("category_name"))]),
         "ProductSubCategories": (hierarchy, [("SubCategoryID", F.col("sub_category_id")),
                                              ("SubCategoryName", F.col("sub_category_name")),
@@ -191,46 +209,64 @@ def conform_marts(marts: Marts, clean: DataFrame) -> dict[str, DataFrame]:
                          ("Profit", F.col("profit"))]),
     }
     declared = {t: cols for _, t, cols in WAREHOUSE_TABLES}
-    return {t: _conform(df, m, declared[t]) for t, (df, m) in sources.items()}
+    return {t: _conform(df, [c for _, c in m], declared[t], distinct=t != "Sales") for t, (df, m) in sources.items()}
+
+
+def load_rejects(offered: dict[str, DataFrame]) -> DataFrame:
+    """One row per set-aside row and failing column; `problem_no` counts a row's failing columns from 0.
+
+    `key_value` is the row's primary key, which each table declares first.
+    """
+    parts = [df.select(F.lit(table).alias("table_name"), F.col(df.columns[0]).cast("string").alias("key_value"),
+                       F.posexplode("__problems").alias("problem_no", "__p"))
+             .select("table_name", "__p.column_name", "key_value", "__p.text_value", "__p.number_value", "problem_no")
+             for table, df in offered.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def load_warehouse(spark: SparkSession, marts: Marts, clean: DataFrame,
                    prefix: str = "retail_dwh", location: str | None = None) -> DataFrame:
-    """Loads conformed marts into the declared tables, overwriting, and keeps rejects.
+    """Loads conformed marts into the declared tables, overwriting, and sets misfits aside.
 
-    Returns one row per table: loaded and rejected row counts. Rejected rows
-    are written to `<prefix>_staging.load_rejects` as JSON with the failing
-    column, so nothing is dropped silently.
+    Returns one row per table: loaded and rejected row counts. A row with a
+    value that its column can't hold unchanged goes to
+    `<prefix>_staging.load_rejects` instead, once for each such column.
     """
     create_warehouse(spark, prefix, location)
-    ns_of = {t: ns for ns, t, _ in WAREHOUSE_TABLES}
-    rejects = []
-    for table, df in conform_marts(marts, clean).items():
-        df = df.cache()
-        good = df.filter(F.col("__reject").isNull()).drop("__reject")
-        good.write.insertInto(f"{prefix}_{ns_of[table]}.{table}", overwrite=True)
-        rejects.append(df.filter(F.col("__reject").isNotNull())
-                       .select(F.lit(table).alias("table_name"), F.col("__reject").alias("column"),
-                               F.to_json(F.struct(*[c for c in df.columns if c != "__reject"])).alias("row")))
-        df.unpersist()
-    all_rejects = rejects[0]
-    for r in rejects[1:]:
-        all_rejects = all_rejects.unionByName(r)
-    writer = all_rejects.write.mode("overwrite")
+    offered = {table: materialize(df) for table, df in conform_marts(marts, clean).items()}
+    for ns, table, _ in WAREHOUSE_TABLES:
+        (offered[table].filter(F.size("__problems") == 0).drop("__problems")
+         .write.insertInto(f"{prefix}_{ns}.{table}", overwrite=True))
+    writer = load_rejects(offered).write.mode("overwrite")
     if location:
         writer = writer.option("path", f"{location.rstrip('/')}/staging/load_rejects")
     writer.saveAsTable(f"{prefix}_staging.load_rejects")
-    parts = []
-    for ns, table, _ in WAREHOUSE_TABLES:
-        parts.append(spark.table(f"{prefix}_{ns}.{table}").agg(F.count(F.lit(1)).alias("loaded_rows"))
-                     .select(F.lit(f"{ns}.{table}").alias("table_name"), "loaded_rows"))
-    loaded = parts[0]
-    for p in parts[1:]:
-        loaded = loaded.unionByName(p)
-    ns_map = F.create_map(*[x for ns, t, _ in WAREHOUSE_TABLES for x in (F.lit(t), F.lit(f"{ns}.{t}"))])
-    rej = (spark.table(f"{prefix}_staging.load_rejects").groupBy("table_name")
-           .agg(F.count(F.lit(1)).alias("rejected_rows"))
-           .select(ns_map[F.col("table_name")].alias("table_name"), "rejected_rows"))
-    return (loaded.join(rej, "table_name", "left")
-            .select("table_name", "loaded_rows",
-                    F.coalesce(F.col("rejected_rows"), F.lit(0)).cast("bigint").alias("rejected_rows")))
+    loaded = reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("loaded_rows")).select(F.lit(table).alias("table_name"), "loaded_rows")
+        for table, df in warehouse_tables(spark, prefix).items()])
+    rejected = (spark.table(f"{prefix}_staging.load_rejects").filter("problem_no = 0")
+                .groupBy("table_name").agg(F.count(F.lit(1)).alias("rejected_rows")))
+    return (loaded.join(rejected, "table_name", "left")
+            .select("table_name", "loaded_rows", F.coalesce("rejected_rows", F.lit(0)).cast("bigint").alias("rejected_rows")))
+
+
+def warehouse_tables(spark: SparkSession, prefix: str = "retail_dwh") -> dict[str, DataFrame]:
+    return {table: spark.table(f"{prefix}_{ns}.{table}") for ns, table, _ in WAREHOUSE_TABLES}
+
+
+FOREIGN_KEYS = [("Customers", "SegmentID", "Segments"), ("Products", "SubCategoryID", "ProductSubCategories"),
+                ("ProductSubCategories", "CategoryID", "ProductCategories"), ("Geographies", "RegionID", "Regions"),
+                ("Sales", "ProductID", "Products"), ("Sales", "CustomerID", "Customers"),
+                ("Sales", "DateID", "Time"), ("Sales", "GeographyID", "Geographies")]
+"""(table, column, parent table): the column refers to the parent's primary key, which has the same name."""
+
+
+def warehouse_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """NULL and repeated primary keys of the nine tables, and references without a parent row."""
+    keys = [key_audit([(table, df, df.columns[0])])
+            .select("table_name", F.lit(df.columns[0]).alias("column_name"), "problem", "key_value", "row_count")
+            for table, df in tables.items()]
+    orphans = orphan_audit([(table, tables[table], column, tables[parent], column) for table, column, parent in FOREIGN_KEYS])
+    return reduce(DataFrame.unionByName, keys).unionByName(orphans.select(
+        F.col("child_table").alias("table_name"), F.col("child_column").alias("column_name"), F.lit("orphan").alias("problem"),
+        F.col("value").alias("key_value"), F.col("orphan_rows").alias("row_count")))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmart.operators import cleansing, graph, history, profiling
 from feedmart.operators.rules import feed_columns_present
-from feedmart.plans.jobs import output_dir
+from feedmart.plans.jobs import LANDING, output_dir
 from feedmart.session import materialize
-from feedmart.sources import tables
+from feedmart.sources import landing, tables
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,21 +58,33 @@ def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_scd2_history(_lines(spark, data_dir))
 
 
-def merge_customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merges the recomputed history into the stored history table.
+HISTORY_SCHEMA = ("customer_id string, version int, customer_name string, segment string, "
+                  "valid_from date, valid_to date, is_current boolean, merge int")
+
+
+def merge_into_history(spark: SparkSession, history_dir: str, lines: DataFrame) -> DataFrame:
+    """Merges cleaned feed lines into the history table in `history_dir`; returns the merged history.
 
-    Closed versions live in an append-only folder and are never rewritten;
-    current versions are replaced. Returns the stored history.
+    Each merge adds one partition with the versions it closed and all current
+    ones. Current versions count only in the latest partition, so nothing
+    stored is rewritten, and a merge that fails leaves the history as it was.
     """
-    out = output_dir(spark, "customer_history", out_dir)
-    computed = history.customer_scd2_history(_lines(spark, data_dir))
     try:
-        existing = spark.read.parquet(f"{out}/closed")
+        parts = spark.read.schema(HISTORY_SCHEMA).parquet(history_dir)
     except Exception as e:  # no history stored yet
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
-        existing = None
-    closed, current = history.merge_history(existing, computed)
-    closed.write.mode("append").parquet(f"{out}/closed")
-    current.write.mode("overwrite").parquet(f"{out}/current")
-    return spark.read.parquet(f"{out}/closed").unionByName(spark.read.parquet(f"{out}/current"))
+        parts = spark.createDataFrame([], HISTORY_SCHEMA)
+    last = parts.agg(F.coalesce(F.max("merge"), F.lit(0))).first()[0]
+    rows = history.merge_history(parts.filter(F.col("merge") == last), lines)
+    rows.withColumn("merge", F.lit(last + 1)).write.mode("append").partitionBy("merge").parquet(history_dir)
+    return (spark.read.schema(HISTORY_SCHEMA).parquet(history_dir)
+            .filter(~F.col("is_current") | (F.col("merge") == last + 1)).drop("merge"))
+
+
+def customer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer history of the archive, stored anew, with the landing files merged into it."""
+    out = f"{output_dir(spark, 'customer_history')}/{uuid4().hex}"
+    merge_into_history(spark, out, cleansing.clean_basic(tables.order_lines(spark, data_dir)))
+    landed = landing.landing_lines(tables.feed_files(spark, data_dir), tables.feed_lines(spark, data_dir), LANDING)
+    return merge_into_history(spark, out, cleansing.clean_basic(landing.read_feed_typed(landed)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from feedmart.operators import cleansing, marts as m, warehouse as wh
 from feedmart.operators.sequence import dense_ids
 from feedmart.plans.jobs import LANDING, output_dir
+from feedmart.session import materialize
 from feedmart.sources import landing, tables
 from feedmart.schema import FEED_COLS
 
@@ -46,7 +48,14 @@ def customer_dimension_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     merged = wh.customer_upsert(clean, customers, segments)
     out = output_dir(spark, "wh_customers_merged", out_dir)
     merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("loaded_at")
+
+
+def _marts(spark: SparkSession, data_dir: str) -> tuple[m.Marts, DataFrame]:
+    """The marts of the archive and the partners' feed together, and the cleaned rows they are built from."""
+    feed = tables.order_lines(spark, data_dir).unionByName(tables.load(spark, data_dir, "partner_lines"))
+    clean = materialize(cleansing.clean_strict(feed, keep_ordinal=True))
+    return m.build_marts(clean), clean
 
 
 def warehouse_load_job(spark: SparkSession, data_dir: str, prefix: str = "retail_dwh") -> DataFrame:
@@ -55,8 +64,18 @@ def warehouse_load_job(spark: SparkSession, data_dir: str, prefix: str = "retail
     Returns loaded and rejected row counts per table; rejects are kept in
     `<prefix>_staging.load_rejects`.
     """
-    clean = cleansing.clean_strict(tables.order_lines(spark, data_dir), keep_ordinal=True)
-    return wh.load_warehouse(spark, m.build_marts(clean), clean, prefix, output_dir(spark, prefix))
+    return wh.load_warehouse(spark, *_marts(spark, data_dir), prefix, output_dir(spark, prefix))
+
+
+def warehouse_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the warehouse load sets aside, one for each column that can't hold its value unchanged."""
+    return wh.load_rejects(wh.conform_marts(*_marts(spark, data_dir))).drop("problem_no")
+
+
+def warehouse_key_audit(spark: SparkSession, data_dir: str, prefix: str = "retail_dwh") -> DataFrame:
+    """Loads the warehouse and checks its nine tables against their declared primary and foreign keys."""
+    warehouse_load_job(spark, data_dir, prefix)
+    return wh.warehouse_key_audit(wh.warehouse_tables(spark, prefix))
 
 
 def due_files(feed_files: DataFrame, load_log: DataFrame) -> DataFrame:
@@ -70,7 +89,7 @@ def due_files(feed_files: DataFrame, load_log: DataFrame) -> DataFrame:
             .filter(F.col("status").isNull() | (F.col("status") != "done")).select("file_name"))
 
 
-def incremental_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def due_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the next incremental run loads: every data row of each due, readable landing file.
 
     This is the read side of `run_incremental_ingest`, computed from the
@@ -82,6 +101,18 @@ def incremental_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read_feed_typed(lines)
 
 
+def incremental_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the landing files that the listed load log leaves due into a new feed table; returns their rows."""
+    return run_incremental_ingest(spark, data_dir, f"{output_dir(spark, 'landing_ingest')}/{uuid4().hex}")
+
+
+def incremental_ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load-log entries that one ingestion run writes: started, then done with its rows, or failed."""
+    state = f"{output_dir(spark, 'landing_ingest')}/{uuid4().hex}"
+    run_incremental_ingest(spark, data_dir, state)
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{state}/load_log").select("log_id", "run_id", "file_name", "status", "rows_read")
+
+
 LOG_SCHEMA = ("log_id bigint, run_id bigint, file_name string, started_at timestamp, "
               "finished_at timestamp, status string, rows_read bigint")
 

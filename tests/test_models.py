@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 
+from feedmart.operators.models import line_anomaly_scores
 from feedmart.plans import models, models_sql
 from tests.oracle import assert_same
 
@@ -28,6 +29,14 @@ def test_anomaly_scores_cover_every_line_and_flag_extremes(spark, sf01):
     assert top.score > 3
 
 
+def test_anomaly_scores_rank_the_odd_line_first_and_stay_finite(spark):
+    rows = [("f", i, "P", f"C{i % 3}", 10.0 + i % 5, 1.0, 0.0, 2.0) for i in range(60)] + [("f", 60, "P", "C0", 900.0, 1.0, 0.0, 2.0), ("f", 61, "Q", "D", 5.0, 3.0, 0.5, 1.0)]
+    lines = spark.createDataFrame(rows, "file_name string, row_pos bigint, product_id string, customer_id string, "
+                                        "sales double, quantity double, discount double, profit double")
+    scores = {r.row_pos: r.score for r in line_anomaly_scores(lines).collect()}
+    assert len(scores) == 62 and max(scores, key=scores.get) == 60 and scores[60] < float("inf") and scores[61] == 0
+
+
 def test_segment_imputation_fills_every_missing_segment(spark, sf01):
     out = models.missing_segment_imputation(spark, sf01)
     missing = models._lines(spark, sf01).filter("segment IS NULL").count()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
 import duckdb
 import pytest
 
@@ -101,11 +104,25 @@ def test_stratified_sample_laws(spark, sf01):
     assert a.exceptAll(source.select(*a.columns)).count() == 0
 
 
-def test_history_merge_never_rewrites_closed_versions(spark, sf01, scratch):
-    first = profiling.merge_customer_history(spark, sf01, scratch)
-    n = first.count()
-    closed_files = sorted(p.name for p in __import__("pathlib").Path(f"{scratch}/closed").glob("*.parquet"))
-    second = profiling.merge_customer_history(spark, sf01, scratch)
-    assert second.count() == n
-    after = sorted(p.name for p in __import__("pathlib").Path(f"{scratch}/closed").glob("*.parquet"))
-    assert set(closed_files) <= set(after)
+FEED = "customer_id string, order_date date, file_name string, row_pos bigint, customer_name string, segment string"
+
+
+def test_history_merge_by_hand(spark, scratch):
+    day = dt.date
+    first = [("A", day(2024, 1, 1), "f1", 0, "Ann", "Home"), ("A", day(2024, 3, 1), "f1", 1, "Ann", "Office"),
+             ("B", day(2024, 2, 1), "f1", 2, "Bo", None)]
+    later = [("A", day(2024, 2, 1), "f2", 0, "Late", "Home"),  # older than the current version: changes nothing
+             ("A", day(2024, 4, 1), "f2", 1, "Ann", "Office"), ("A", day(2024, 5, 1), "f2", 2, "Anna", "Office"),
+             ("B", day(2024, 2, 1), "f2", 3, "Bob", None), ("C", day(2024, 6, 1), "f2", 4, "Cy", "Home"),
+             (None, day(2024, 6, 1), "f2", 5, "No one", "Home")]
+    out = f"{scratch}/history"
+    profiling.merge_into_history(spark, out, spark.createDataFrame(first, FEED))
+    stored = {f: f.stat().st_mtime_ns for f in Path(out).rglob("*.parquet")}
+    expected = [("A", 1, "Ann", "Home", day(2024, 1, 1), day(2024, 3, 1), False),
+                ("A", 2, "Ann", "Office", day(2024, 3, 1), day(2024, 5, 1), False),
+                ("A", 3, "Anna", "Office", day(2024, 5, 1), None, True),
+                ("B", 1, "Bo", None, day(2024, 2, 1), None, True), ("C", 1, "Cy", "Home", day(2024, 6, 1), None, True)]
+    for _ in range(2):  # merging the same lines again changes nothing
+        merged = profiling.merge_into_history(spark, out, spark.createDataFrame(later, FEED))
+        assert sorted(tuple(r) for r in merged.collect()) == expected
+    assert all(f.stat().st_mtime_ns == t for f, t in stored.items())
