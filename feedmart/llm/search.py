@@ -34,6 +34,8 @@ COMMON = 16
 """Terms in at least one of 16 documents of a shard are kept as matrices."""
 BATCH = 128
 """So many queries are scored together."""
+STEP = np.float32(0.0011)
+"""A little more than the last decimal of a score."""
 
 
 def counted_terms(docs: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ class Shard:
         self.most = self.common.reshape(len(common), self.blocks, BLOCK).max(axis=2) if self.size else self.common
 
     def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids and scores of the `k` best documents for each query, given as terms and their weights."""
+        """The ids and scores, to three decimals, of the `k` best documents for each query of terms and their weights."""
         scores = np.zeros((len(queries), self.blocks * BLOCK), np.float32)
         needs = np.zeros((len(queries), len(self.common)), np.float32)
         for q, (terms, weights) in enumerate(queries):
@@ -126,6 +128,7 @@ class Shard:
         self._complete(tiled, needs, chosen)
         seen = np.take_along_axis(tiled, first[:, :, None], axis=1).reshape(len(queries), -1)
         bar = np.partition(seen, -k, axis=1)[:, -k] if seen.shape[1] >= k else np.full(len(queries), -np.inf)
+        bar = bar - STEP  # scores that differ by less may be equal once they are rounded
         rest = ~chosen & (bound * 1.0001 >= bar[:, None])
         self._complete(tiled, needs, rest)
         good = (chosen | rest) & (tiled.max(axis=2) >= bar[:, None])
@@ -135,9 +138,11 @@ class Shard:
             row, place = np.nonzero(found >= max(bar[q], np.float32(1e-6)))
             found, ids = found[row, place], self.ids[blocks[row] * BLOCK + place]
             if len(found) > k:
-                some = found >= np.partition(found, -k)[-k]
+                some = found >= np.partition(found, -k)[-k] - STEP
                 found, ids = found[some], ids[some]
-            yield ids, found
+            found = found.astype(np.float64).round(3)
+            best = np.lexsort((ids, -found))[:k]
+            yield ids[best], found[best]
 
     def _complete(self, scores: np.ndarray, needs: np.ndarray, chosen: np.ndarray) -> None:
         """Adds the common terms' weights in the chosen blocks of each query."""
@@ -182,6 +187,6 @@ def best_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "doc_id", "score"])
 
     top = (left.groupBy("shard", "block").cogroup(right.groupBy("in_shard", "in_block"))
-           .applyInArrow(search, "query_id long, doc_id long, score double").withColumn("score", F.round("score", 3)))
+           .applyInArrow(search, "query_id long, doc_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return top.select("query_id", rank.alias("rank"), "doc_id", "score").filter(F.col("rank") <= k)
