@@ -7,8 +7,12 @@ reads them several times.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedmart.functions.parse import month_start
 from feedmart.operators import cleansing, marts as m
 from feedmart.session import materialize
 from feedmart.sources import tables
@@ -107,3 +111,17 @@ def mart_foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart references with no parent row (expected empty)."""
     clean, marts = _marts(spark, data_dir)
     return m.mart_foreign_key_audit(marts, m.category_hierarchy(marts.product, marts.product_category))
+
+
+def sales_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, sales, profit and losses per order month as delivered, after each cleaning, and in the sales fact."""
+    feed = tables.order_lines(spark, data_dir)
+    clean = materialize(cleansing.clean_strict(feed, keep_ordinal=True))
+    stages = {"delivered": cleansing.coerce_types(feed), "basic": cleansing.clean_basic(feed), "strict": clean,
+              "fact": m.fact_sales(clean, m.dim_time(clean), m.dim_geography(clean))}
+    parts = [df.groupBy(month_start("order_date").alias("order_month"))
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"),
+                  F.count_if(F.col("profit") < 0).alias("loss_lines"))
+             .select(F.lit(stage).alias("stage"), "order_month", "lines", "sales", "profit", "loss_lines")
+             for stage, df in stages.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -38,3 +38,12 @@ def test_mart_query_matches_reference_sql(spark, sf01, mod, name, sql):
 @pytest.mark.parametrize("mod,name,sql", CASES, ids=[c[1] for c in CASES])
 def test_mart_query_on_odd_rows(spark, odd, mod, name, sql):
     assert_same(getattr(mod, name)(spark, odd), odd, sql)
+
+
+def test_sales_reconciliation_keeps_its_laws(spark, sf001):
+    rows = {(r.stage, r.order_month): r for r in marts.sales_reconciliation_job(spark, sf001).collect()}
+    count = lambda stage, month: rows[stage, month].lines if (stage, month) in rows else 0
+    assert sum(r.lines for (stage, _), r in rows.items() if stage == "delivered") == spark.read.parquet(f"{sf001}/order_lines.parquet").count()
+    for month in {month for _, month in rows}:
+        assert count("delivered", month) >= count("basic", month) >= count("strict", month) <= count("fact", month)
+    assert all(r.loss_lines == 0 for (stage, _), r in rows.items() if stage in ("strict", "fact"))
