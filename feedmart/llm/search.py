@@ -11,6 +11,11 @@ in a block bounds what it can add to any document there. Blocks in which the
 sum of these bounds can't reach the query's k-th best score so far are skipped.
 Terms that many documents hold are kept as matrices, so that a block is scored
 for all queries that need it at once; the others as plain lists.
+
+These sums are in single precision and only rule documents out, by more than
+their rounding can amount to. What is left is scored again in double precision,
+term by term in the order of the terms' hashes, so that documents with the same
+words have the same score in every shard.
 """
 
 from __future__ import annotations
@@ -34,23 +39,28 @@ COMMON = 16
 """Terms in at least one of 16 documents of a shard are kept as matrices."""
 BATCH = 128
 """So many queries are scored together."""
-STEP = np.float32(0.0011)
+STEP = 0.0011
 """A little more than the last decimal of a score."""
+ROUNDING = float(np.finfo(np.float32).eps)
+"""For each summed term, a score in single precision is off by less than half this share."""
+RESCORED = 500
+"""So many documents are scored again at once."""
 
 
 def counted_terms(docs: DataFrame) -> DataFrame:
     """(doc_id, length, terms, times): hashes of the distinct words of each text and how often it has them.
 
     A-Z is lower-cased and words lie between ASCII white space. Both lists are
-    binary: 64-bit and 32-bit integers.
+    binary, 64-bit and 32-bit integers, and ordered by hash.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 found = Counter((text.as_py() or "").encode().lower().split())
-                rows.append((found.total(), np.fromiter(map(xxh64_intdigest, found), "<u8", len(found)).tobytes(),
-                             np.fromiter(found.values(), "<i4", len(found)).tobytes()))
+                terms, times = np.fromiter(map(xxh64_intdigest, found), "<u8", len(found)), np.fromiter(found.values(), "<i4", len(found))
+                order = np.argsort(terms)
+                rows.append((found.total(), terms[order].tobytes(), times[order].tobytes()))
             columns = zip(*rows, strict=True) if rows else [()] * 3
             yield pa.record_batch([batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True))],
                                   ["doc_id", "length", "terms", "times"])
@@ -80,18 +90,25 @@ class Shard:
         self.ids = docs["doc_id"].to_numpy()[order]
         place = np.empty(self.size, np.int32)
         place[order] = np.arange(self.size)
-        norm = (K1 * (1 - B + B * length / max(mean_length, 1e-9))).astype(np.float32)
-        lists, row = [], 0
+        self.norm = K1 * (1 - B + B * length / max(mean_length, 1e-9))
+        norm = self.norm.astype(np.float32)
+        lists, own, row = [], [], 0
         for batch in docs.select(["terms", "times"]).to_batches(max_chunksize=500):
             sizes = [len(t.as_py()) // 8 for t in batch["terms"]]
             terms, times = (np.frombuffer(b"".join(batch[c].to_pylist()), kind) for c, kind in (("terms", "<i8"), ("times", "<i4")))
             owner = np.repeat(np.arange(row, row + len(sizes)), sizes)
             at = np.minimum(np.searchsorted(wanted, terms), len(wanted) - 1)
             used = wanted[at] == terms
-            at, owner, times = at[used], owner[used], times[used].astype(np.float32)
+            at, owner, times = at[used], owner[used], times[used]
+            own.append((times, np.bincount(owner - row, minlength=len(sizes))))
+            times = times.astype(np.float32)
             lists.append((at.astype(np.int32), place[owner], times * np.float32(K1 + 1) / (times + norm[owner])))
             row += len(sizes)
         numbers, self.docs, self.weights = map(np.concatenate, zip(*lists, strict=True))
+        self.rows, self.row_terms = order, numbers  # each document's own terms, for exact scores
+        self.row_times, self.row_sizes = map(np.concatenate, zip(*own, strict=True))
+        self.row_starts = np.cumsum(self.row_sizes) - self.row_sizes
+        self.asked = np.zeros(len(wanted))
         by_term = np.argsort(numbers, kind="stable")
         self.docs, self.weights = self.docs[by_term], self.weights[by_term]
         self.counts = np.bincount(numbers, minlength=len(wanted))
@@ -110,10 +127,14 @@ class Shard:
         """The ids and scores, to three decimals, of the `k` best documents for each query of terms and their weights."""
         scores = np.zeros((len(queries), self.blocks * BLOCK), np.float32)
         needs = np.zeros((len(queries), len(self.common)), np.float32)
+        held, off = [], np.zeros(len(queries))
         for q, (terms, weights) in enumerate(queries):
             at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
             there = (self.terms[at] == terms) & (self.counts[at] > 0)
-            at, weights = at[there], weights[there].astype(np.float32)
+            at, weights = at[there], weights[there]
+            held.append((at, weights))
+            off[q] = ROUNDING * (len(at) + 8)  # a few roundings lie in the weights themselves
+            weights = weights.astype(np.float32)
             rare = self.row[at] < 0
             needs[q, self.row[at[~rare]]] = weights[~rare]
             counts = self.counts[at[rare]]
@@ -128,21 +149,34 @@ class Shard:
         self._complete(tiled, needs, chosen)
         seen = np.take_along_axis(tiled, first[:, :, None], axis=1).reshape(len(queries), -1)
         bar = np.partition(seen, -k, axis=1)[:, -k] if seen.shape[1] >= k else np.full(len(queries), -np.inf)
-        bar = bar - STEP  # scores that differ by less may be equal once they are rounded
-        rest = ~chosen & (bound * 1.0001 >= bar[:, None])
+        bar = bar * (1 - off) - STEP  # scores that differ by less may be equal once they are rounded
+        rest = ~chosen & (bound * (1 + 2 * off[:, None]) >= bar[:, None])
         self._complete(tiled, needs, rest)
         good = (chosen | rest) & (tiled.max(axis=2) >= bar[:, None])
         for q in range(len(queries)):
             blocks = np.flatnonzero(good[q])
             found = tiled[q, blocks]
-            row, place = np.nonzero(found >= max(bar[q], np.float32(1e-6)))
-            found, ids = found[row, place], self.ids[blocks[row] * BLOCK + place]
+            row, place = np.nonzero((found >= bar[q]) & (found > 0))
+            found, places = found[row, place], blocks[row] * BLOCK + place
             if len(found) > k:
-                some = found >= np.partition(found, -k)[-k] - STEP
-                found, ids = found[some], ids[some]
-            found = found.astype(np.float64).round(3)
-            best = np.lexsort((ids, -found))[:k]
-            yield ids[best], found[best]
+                places = places[found >= float(np.partition(found, -k)[-k]) * (1 - off[q]) - STEP]
+            ids, exact = self.ids[places], self._exact(places, *held[q]).round(3)
+            best = np.lexsort((ids, -exact))[:k]
+            yield ids[best], exact[best]
+
+    def _exact(self, places: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The scores of the documents at some places, summed in the order of their own terms."""
+        self.asked[terms] = weights
+        scores = [np.zeros(0)]
+        for at in range(0, len(places), RESCORED):
+            rows = self.rows[places[at:at + RESCORED]]
+            sizes = self.row_sizes[rows]
+            where = np.repeat(self.row_starts[rows] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            times = self.row_times[where]
+            parts = self.asked[self.row_terms[where]] * (times * (K1 + 1) / (times + np.repeat(self.norm[rows], sizes)))
+            scores.append(np.bincount(np.repeat(np.arange(len(rows)), sizes), parts, len(rows)))
+        self.asked[terms] = 0
+        return np.concatenate(scores)
 
     def _complete(self, scores: np.ndarray, needs: np.ndarray, chosen: np.ndarray) -> None:
         """Adds the common terms' weights in the chosen blocks of each query."""
@@ -166,7 +200,7 @@ def best_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     words = F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), "")
     total, length = docs.select(F.count("*"), F.coalesce(F.avg(F.size(words)), F.lit(0.0))).first()
     weight = F.col("times") * F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    weighted = stored(_term_rows(asked).join(document_frequencies(docs), "term").groupBy("query_id").agg(F.collect_list("term").alias("terms"), F.collect_list(weight.cast("float")).alias("weights")))
+    weighted = stored(_term_rows(asked).join(document_frequencies(docs), "term").groupBy("query_id").agg(F.collect_list("term").alias("terms"), F.collect_list(weight).alias("weights")))
 
     shards, blocks = max(1, round(total / SHARD_DOCS)), max(1, -(-asked.count() // QUERY_BLOCK))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

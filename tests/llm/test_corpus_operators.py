@@ -134,6 +134,20 @@ def test_search_finds_the_brute_force_best(spark, odd_docs, no_docs):
     assert search.best_matches(no_docs, no_docs).count() == 0
 
 
+def test_equal_long_texts_have_equal_scores_in_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCS", 40)
+    r = random.Random(6)
+    words = [f"w{k}" for k in range(3000)]
+    long = r.choices(words, range(1, 3001), k=20_000)
+    texts = [" ".join(r.sample(long, len(long))) for _ in range(30)] + [" ".join(r.choices(words, k=r.randint(1, 400))) for _ in range(170)]
+    found = search.best_matches(_texts(spark, texts), _texts(spark, texts[:1]), k=5).orderBy("rank").collect()
+    counts = [Counter(t.split()) for t in texts]
+    holds, mean = Counter(w for c in counts for w in c), sum(c.total() for c in counts) / len(counts)
+    score = math.fsum(n * math.log(1 + (200 - holds[w] + 0.5) / (holds[w] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * 20_000 / mean)) for w, n in counts[0].items())
+    assert [x.doc_id for x in found] == [0, 1, 2, 3, 4]
+    assert [x.score for x in found] == pytest.approx([score] * 5, abs=1.1e-3, rel=0)
+
+
 def test_personal_data_is_found_and_masked(spark, odd_docs, no_docs):
     # Made up for the test; the card number is a published test number
     text = "mail jo@ex.org, host 10.0.0.1 not 300.1.1.1, card 4111 1111 1111 1111, call +1 (555) 010-9999."
