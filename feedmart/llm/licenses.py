@@ -2,7 +2,9 @@
 
 A text is cut into sentences, which are normalised: lower case, and anything
 but letters and digits is one blank. Sentences known from licence texts and
-notices are replaced by their identifiers; all others are dropped. What is left
+notices are replaced by their identifiers; all others are dropped. As titles and
+copyright lines often lack a stop, a known sentence may also be some whole lines
+of a longer one. What is left
 is a short sequence, in which ordered rules are looked for: a rule is the
 sequence of sentences that makes up a licence. Longer rules come first, and
 what they match is not matched again, so a full licence text isn't also taken
@@ -84,18 +86,22 @@ def _plain(sentence: str) -> str:
     return re.sub(r"[\W_]+", " ", sentence.lower()).strip()
 
 
+KNOWN = "(?<![^\n])(?:" + "|".join(sorted({_plain(s).replace(" ", "[ \n]") for s in SENTENCES.values()}, key=lambda s: (-len(s), s))) + ")(?![^\n])"
+"""Any known sentence, over one or more whole lines of `normalised` text; longer ones first."""
+
+
 def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower case, with one blank for anything but letters and digits, or one line break if there is any in it."""
+    return F.regexp_replace(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}\n]+", " "), r"^ | $| ?\n[ \n]*", "\n")
 
 
 def sentence_ids(text: Column) -> Column:
     """The known sentences of a text in order, as `identifier@number ` with the number that each has in the text."""
     known = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (_plain(sentence), name)))
-    name = lambda s: F.try_element_at(known, normalised(s))
-    last_line = lambda s: F.when(s.contains("\n"), F.substring_index(s, "\n", -1))  # what stands above may lack its stop
-    named = F.transform(F.split(text, SENTENCE_END), lambda s, k: F.concat(
-        F.coalesce(name(s), name(last_line(s))), F.lit("@"), k.cast("string"), F.lit(" ")))
-    return F.array_join(F.filter(named, lambda s: s.isNotNull()), "")
+    named = F.transform(F.split(text, SENTENCE_END), lambda s, k: F.array_join(F.transform(
+        F.regexp_extract_all(normalised(s), F.lit(KNOWN), F.lit(0)),
+        lambda found: F.concat(F.element_at(known, F.translate(found, "\n", " ")), F.lit("@"), k.cast("string"), F.lit(" "))), ""))
+    return F.array_join(named, "")
 
 
 def matches(ids: Column) -> Column:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -119,6 +120,17 @@ def test_licences_are_found_in_order_and_once(spark, odd_docs):
     assert licenses.licences(odd_docs).count() == 0
 
 
+def test_wrapped_licence_sentences_are_found_after_lines_without_a_stop(spark):
+    s = licenses.SENTENCES
+    comment = lambda *parts: "/*\n" + "\n *\n".join(textwrap.fill(p, 60, initial_indent=" * ", subsequent_indent=" * ") for p in parts) + "\n */\nint main() {}"
+    mit = [s[k] for k in ("mit-grant", "mit-copies", "mit-as-is", "mit-liability")]
+    texts = [comment("Copyright (c) 2020 Jo Doe", *mit), comment("Copyright (c) 2020 Jo Doe", s["isc-grant"]),
+             comment("Foo", s["bsd-grant"], s["bsd-source"], s["bsd-binary"]), "Foo\n" + s["mit-title"] + "\nCopyright (c) 2020 Jo Doe\n" + mit[0],
+             "Not " + s["mit-title"] + "\nnor this"]
+    found = [(r.doc_id, r.license) for r in licenses.licences(_texts(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [(0, "MIT"), (1, "ISC"), (2, "BSD-2-Clause"), (3, "MIT"), (3, "MIT")]
+
+
 def test_search_finds_the_brute_force_best(spark, odd_docs, no_docs):
     r = random.Random(4)
     texts = [" ".join(r.choices("a b c d e f g h i j".split(), range(1, 11), k=r.randint(0, 60))) for _ in range(300)]
