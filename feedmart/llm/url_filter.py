@@ -2,7 +2,8 @@
 
 A rule allows or blocks a host, its subdomains and, if it names one, a path.
 URLs that a rule settles are the examples from which two Markov models are
-learned, one of accepted and one of rejected URLs. Each predicts a character
+learned, one of accepted and one of rejected URLs. They read the whole URL, also
+what follows `?` or `#`. Each predicts a character
 from up to `ORDER` before it: the counts of the longest context are smoothed
 with the next shorter one's prediction, in proportion to how many different
 characters followed it. The score of a URL is the mean difference of the two
@@ -115,15 +116,16 @@ def threshold(scored: DataFrame) -> float:
 def judged(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) of each row of `pages`.
 
-    `score` is null where a rule decides. A null URL or one without `://` has an
-    empty host and path, and the models judge it like any other. Repeated rows
+    `score` is null where a rule decides. A URL without `://` has an empty host
+    and path, and the models judge its text like any other; a null URL counts as
+    an empty text. Repeated rows
     are judged each, but equal URLs are scored once. Without examples every
     URL is accepted.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
-    rows = pages.select("page_id", host.alias("host"), path.alias("path"))
+    rows = pages.select("page_id", host.alias("host"), path.alias("path"), F.coalesce("url", F.lit("")).alias("url"))
     rule, action = by_rule(rules, F.col("host"), F.col("path"))
-    rows = stored(rows.select("*", rule.alias("rule"), action.alias("action"), F.concat("host", "path").alias("url")))
+    rows = stored(rows.select("*", rule.alias("rule"), action.alias("action")))
     scored = stored(scores(rows.select("url", "action").distinct()))
     least = threshold(scored)
     open_urls = scored.filter("action is null").select("url", "score", F.when(F.col("score") >= least, "allow").otherwise("block").alias("verdict"))

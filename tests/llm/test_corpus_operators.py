@@ -190,6 +190,14 @@ def test_urls_are_judged_by_rules_and_then_by_the_models(spark):
     assert [(rows[k].host, rows[k].path, rows[k].rule) for k in (403, 404, 405)] == [("", "", None), ("", "", None), ("a.com", "", None)]
 
 
+def test_the_models_read_whole_urls(spark):
+    rules = [url_filter.Rule("allow", "com", ""), url_filter.Rule("block", "net", "")]
+    urls = [f"http://a{k}.{end}/go?to={word}" for k in range(200) for end, word in (("com", "news"), ("net", "casino"))]
+    urls += ["http://a.org/go?to=news", "http://a.org/go?to=casino", "a/go?to=news", "a/go?to=casino"]
+    rows = url_filter.judged(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).filter("page_id >= 400")
+    assert [(r.path, r.verdict) for r in rows.orderBy("page_id").collect()] == [("/go", "allow"), ("/go", "block"), ("", "allow"), ("", "block")]
+
+
 def test_lattice_sums_over_all_ways_to_cut_a_word():
     scores = {b"": -3.0, b" ": -4.0, b" a": -1.5, b"a": -3.0, b"b": -2.5, b"ab": -2.0, b"aba": -2.2}
     r = random.Random(5)
