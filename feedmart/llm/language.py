@@ -114,8 +114,9 @@ class LanguageFilter:
 def learn(labelled: DataFrame, rows_per_language: int = 2_000) -> LanguageFilter:
     """Filters from `text` and `lang` of labelled rows; rows with a null in either teach nothing.
 
-    At most `rows_per_language` rows of each language are used, those with the
-    smallest hash of their text, so the filters' size doesn't follow the corpus.
+    At most `rows_per_language` distinct texts of each language are used, those
+    with the smallest hash, so the filters' size doesn't follow the corpus. Each
+    counts once, however many copies it has.
     """
     from pyspark.sql import Window
 
@@ -130,7 +131,7 @@ def learn(labelled: DataFrame, rows_per_language: int = 2_000) -> LanguageFilter
                 grams, times = np.unique(ngrams([t for t, x in zip(batch["text"].to_pylist(), languages, strict=True) if x == language])[0], return_counts=True)
                 yield pa.record_batch([pa.array([language] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(times)], ["lang", "gram", "n"])
 
-    grams = (usable.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"]).select("lang", "text")
+    grams = (usable.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text")
              .mapInArrow(counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     total = grams.groupBy("lang").agg((F.sum("n") / RARE).alias("least"))
     # a language can have no more than RARE such n-grams

@@ -111,6 +111,13 @@ def test_languages_of_unseen_texts_are_told(spark, odd_docs, no_docs, sf01):
     assert language.learn(no_docs).predict(["some text"]) == [("und", 0.0)]
 
 
+def test_copies_of_a_text_teach_a_language_nothing_more(spark):
+    r = random.Random(7)
+    texts = [" ".join("".join(r.choices("abcdefghijklmnop", k=6)) for _ in range(40)) for _ in range(20)]
+    once, often = (language.learn(_texts(spark, texts + texts[:1] * copies).withColumn("lang", F.lit("xx"))) for copies in (0, 300))
+    assert np.array_equal(once.slots, often.slots)
+
+
 def test_licences_are_found_in_order_and_once(spark, odd_docs):
     s = licenses.SENTENCES
     full = "My code.\n\n" + "\n".join(s[k] for k in ("mit-grant", "mit-copies", "mit-as-is", "mit-liability"))
