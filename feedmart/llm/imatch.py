@@ -77,7 +77,8 @@ def signature(text: str | None, lexicon: dict[int, tuple[int, ...]]) -> str:
     """One hash for each part of the lexicon, `HEX` digits each; zeros where the text has no term of that part.
 
     A text without any term of the lexicon is fingerprinted by all its terms,
-    in every place. An empty text has its own fingerprint.
+    with another hash in every place, so that different texts hardly ever agree
+    in all. An empty text has its own fingerprint.
     """
     own = sorted(terms(text))
     chosen: list[list[bytes]] = [[] for _ in SHARES]
@@ -88,7 +89,7 @@ def signature(text: str | None, lexicon: dict[int, tuple[int, ...]]) -> str:
             for k in parts:
                 chosen[k].append(term)
     if not chosen[0]:
-        return xxh32_hexdigest(b" ".join(own), 7)[:HEX] * len(SHARES)
+        return "".join(xxh32_hexdigest(b" ".join(own), 7 + k)[:HEX] for k in range(len(SHARES)))
     return "".join(xxh32_hexdigest(b" ".join(c))[:HEX] if c else NONE for c in chosen)
 
 

@@ -234,6 +234,10 @@ def test_each_row_meets_the_next_one_and_equal_texts_have_equal_signatures(spark
     assert imatch.with_next(odd_docs.select("doc_id", "text")).count() == odd_docs.count()
 
 
+def test_different_texts_without_lexicon_terms_have_different_signatures():
+    assert len({imatch.signature(f"word{k}", {}) for k in range(5000)}) == 5000
+
+
 def test_pipeline_keeps_clean_documents_and_their_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
