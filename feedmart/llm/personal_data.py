@@ -36,6 +36,8 @@ CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
+AT = re.compile(r"[(\[]at[)\]]", re.I)
+
 # Other spellings of the same data
 WIDER = (
     (0, re.compile(r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{2,63}){1,4}", re.I)),
@@ -44,6 +46,9 @@ WIDER = (
     (3, re.compile(r"(?<![\w.+-])(?:(?:\+|00)[1-9][0-9]{0,2}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])")),
 )
 
+# What a text must have for a match of the wider pattern of each kind
+NEEDED = (AT.search, lambda text: text.count(":") >= 7, DIGIT.search, DIGIT.search)
+
 # Gazetteers: domain ends in wide use, first digits of card issuers, calling codes
 DOMAIN_ENDS = frozenset("com org net edu gov info io eu uk de fr es it nl ch at be us ca au jp cn in br mx".split())
 ISSUERS = ("4", "51", "52", "53", "54", "55", "22", "34", "37", "36", "38", "6011", "65", "35", "62")
@@ -114,12 +119,11 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, bool, str]]:
     base = [(start, kind, end) for kind, start, end in base_spans(text)]
     taken = sorted((start, end) for start, _, end in base)
     found = [(start, kind, end, True, _sign(text, kind, start, end, True)) for start, kind, end in base]
-    if "(at" in text or "[at" in text or DIGIT.search(text):
-        for kind, pattern in WIDER:
-            for m in pattern.finditer(text):
-                if all(m.end() <= a or b <= m.start() for a, b in taken):
-                    taken.append(m.span())
-                    found.append((m.start(), kind, m.end(), False, _sign(text, kind, m.start(), m.end(), False)))
+    for kind, pattern in WIDER:
+        for m in pattern.finditer(text) if NEEDED[kind](text) else ():
+            if all(m.end() <= a or b <= m.start() for a, b in taken):
+                taken.append(m.span())
+                found.append((m.start(), kind, m.end(), False, _sign(text, kind, m.start(), m.end(), False)))
     return sorted(found)
 
 

@@ -179,6 +179,12 @@ def test_personal_data_is_found_and_masked(spark, odd_docs, no_docs):
     assert personal_data.without_personal_data(no_docs).count() == 0
 
 
+def test_other_spellings_are_candidates_in_texts_without_digits():
+    # Made up for the test
+    for kind, span in ((0, "jo (AT) example (DOT) com"), (0, "jo [At] example.org"), (1, "fe:ab:cd:ef:fa:ce:be:ad")):
+        assert [(s[1], s[0], s[2]) for s in personal_data.find_spans(f"so: {span} it is")] == [(kind, 4, 4 + len(span))]
+
+
 def test_labelers_that_agree_are_believed():
     votes = np.array([[1, 1, 1], [1, 1, -1], [-1, -1, 1], [-1, -1, -1]])
     true = personal_data.probabilities(votes, np.array([50.0, 45.0, 45.0, 50.0]))
