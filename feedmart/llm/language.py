@@ -9,6 +9,10 @@ is taken off each count. The language with the highest corrected count wins.
 
 A language contains an n-gram if at least one in `RARE` of all n-grams of its
 training texts is that one. Quotes and names from other languages stay out.
+
+Related languages share n-grams, so one of them also wins texts in a language
+that wasn't learned, with a much smaller share of the n-grams than in texts of
+its own. That share, compared with the usual one, tells such texts apart.
 """
 
 from __future__ import annotations
@@ -25,6 +29,10 @@ LENGTHS = (2, 3, 4)
 RARE = 20_000
 HASHES = 3
 NO_LANGUAGE = "und"
+LEAST = 0.6
+"""A text is in a language that contains this part of the share of n-grams that is usual for the language's texts."""
+DEVIATIONS = 4
+"""So many standard deviations may chance add to or take off the share of a text's n-grams."""
 
 
 @lru_cache(1)
@@ -86,15 +94,8 @@ class LanguageFilter:
         return [(grams >> np.uint64(k * 20) & np.uint64((1 << self.bits) - 1) if k else grams >> np.uint64(64 - self.bits)).astype(np.int64)
                 for k in range(HASHES)]
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """(language, score) of each text; `und` and 0 if it has no letter or nothing was learned.
-
-        The score is the winner's share of all corrected counts, 0 if no
-        language contains any of the text's n-grams. Of equal counts, the
-        first language in alphabetical order wins.
-        """
-        if not self.languages or not texts:
-            return [(NO_LANGUAGE, 0.0)] * len(texts)
+    def _counts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The corrected count of each text and language, and the number of n-grams of each text."""
         grams, of = ngrams(texts)
         places = self._places(grams)
         total = np.bincount(of, minlength=len(texts)).astype(float)
@@ -105,25 +106,58 @@ class LanguageFilter:
                 mask &= slots[at]
             for k in range(8 * byte, min(8 * byte + 8, len(self.languages))):
                 counts[:, k] = np.bincount(of[(mask >> (k % 8) & 1).astype(bool)], minlength=len(texts))
-        counts = np.maximum(0, (counts - total[:, None] * self.wrong) / np.maximum(1 - self.wrong, 1e-9))
+        return np.maximum(0, (counts - total[:, None] * self.wrong) / np.maximum(1 - self.wrong, 1e-9)), total
+
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """(language, score) of each text; `und` and 0 if it has no letter or nothing was learned.
+
+        The score is the winner's share of all corrected counts, 0 if no
+        language contains any of the text's n-grams. Of equal counts, the
+        first language in alphabetical order wins.
+        """
+        if not self.languages or not texts:
+            return [(NO_LANGUAGE, 0.0)] * len(texts)
+        counts, total = self._counts(texts)
         best, sums = counts.argmax(axis=1), counts.sum(axis=1)
         return [(self.languages[b], float(c[b] / s) if s else 0.0) if n else (NO_LANGUAGE, 0.0)
                 for b, c, s, n in zip(best, counts, sums, total, strict=True)]
 
+    def shares(self, texts: list[str | None]) -> list[float]:
+        """The winner's corrected count as a share of each text's n-grams; 0 without any."""
+        if not self.languages or not texts:
+            return [0.0] * len(texts)
+        counts, total = self._counts(texts)
+        return (counts.max(axis=1) / np.maximum(total, 1)).tolist()
 
-def learn(labelled: DataFrame, rows_per_language: int = 2_000) -> LanguageFilter:
-    """Filters from `text` and `lang` of labelled rows; rows with a null in either teach nothing.
+    def recognised(self, texts: list[str | None], usual: dict[str, float]) -> list[bool]:
+        """Whether each text is in the language that wins, given the `usual` share of n-grams in texts of each language."""
+        if not self.languages or not texts:
+            return [False] * len(texts)
+        counts, total = self._counts(texts)
+        best, n = counts.argmax(axis=1), np.maximum(total, 1)
+        share, wrong = counts.max(axis=1) / n, self.wrong[best]
+        least = LEAST * np.array([usual.get(language, 1.0) for language in self.languages])[best]
+        by_chance = DEVIATIONS * np.sqrt(wrong / np.maximum(1 - wrong, 1e-9) / n)
+        return ((share > by_chance) & (share >= least - DEVIATIONS * np.sqrt(least * (1 - least) / n))).tolist()
 
-    At most `rows_per_language` distinct texts of each language are used, those
-    with the smallest hash, so the filters' size doesn't follow the corpus. Each
-    counts once, however many copies it has.
-    """
+
+def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
+    """(lang, text): the distinct texts of each language with the smallest hashes; rows with a null in either are left out."""
     from pyspark.sql import Window
 
     usable = labelled.filter("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
     chosen = usable.select("lang", "hash").distinct().withColumn(
         "n", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).filter(F.col("n") <= rows_per_language)
+    return usable.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text")
 
+
+def learn(labelled: DataFrame, rows_per_language: int = 2_000) -> LanguageFilter:
+    """Filters from `text` and `lang` of labelled rows; rows with a null in either teach nothing.
+
+    At most `rows_per_language` distinct texts of each language are used, those
+    with the smallest hash, so the filters' size doesn't follow the corpus. Each
+    counts once, however many copies it has.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = np.array(batch["lang"].to_pylist(), object)
@@ -131,7 +165,7 @@ def learn(labelled: DataFrame, rows_per_language: int = 2_000) -> LanguageFilter
                 grams, times = np.unique(ngrams([t for t, x in zip(batch["text"].to_pylist(), languages, strict=True) if x == language])[0], return_counts=True)
                 yield pa.record_batch([pa.array([language] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(times)], ["lang", "gram", "n"])
 
-    grams = (usable.join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("lang", "text")
+    grams = (_sample(labelled, rows_per_language)
              .mapInArrow(counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     total = grams.groupBy("lang").agg((F.sum("n") / RARE).alias("least"))
     # a language can have no more than RARE such n-grams
@@ -139,20 +173,25 @@ def learn(labelled: DataFrame, rows_per_language: int = 2_000) -> LanguageFilter
     return LanguageFilter({r.lang: np.array(r.grams, np.int64).view(np.uint64) for r in found})
 
 
+def _parts(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about half a million characters; the last may be empty."""
+    part, size = [], 0
+    for text in texts.to_pylist():
+        part.append(text)
+        size += len(text or "")
+        if size > 500_000:
+            yield part
+            part, size = [], 0
+    yield part
+
+
 def _named(docs: DataFrame, filters: LanguageFilter) -> DataFrame:
     """`docs` with a column `_language` that holds the prediction and the score of the whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predicted(texts: pa.Array) -> pa.Array:
-        rows, batch, size = [], [], 0
-        for text in texts.to_pylist():
-            batch.append(text)
-            size += len(text or "")
-            if size > 500_000:
-                rows += shared.value.predict(batch)
-                batch, size = [], 0
-        rows += shared.value.predict(batch)
+        rows = [row for part in _parts(texts) for row in shared.value.predict(part)]
         names, scores = zip(*rows, strict=True) if rows else ((), ())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
@@ -164,6 +203,24 @@ def identified(docs: DataFrame, filters: LanguageFilter) -> DataFrame:
     return _named(docs.select("doc_id", "held_out", "text"), filters).select("doc_id", "held_out", "_language.*")
 
 
-def in_known_language(docs: DataFrame, filters: LanguageFilter) -> DataFrame:
-    """The rows of `docs` with at least some n-gram of a learned language; null texts and those without letters go."""
-    return _named(docs, filters).filter("_language.score > 0").drop("_language")
+def usual_shares(labelled: DataFrame, filters: LanguageFilter, rows_per_language: int = 200) -> dict[str, float]:
+    """The median share of n-grams that the winner contains, over some labelled texts of each language."""
+    shared = labelled.sparkSession.sparkContext.broadcast(filters)
+
+    @F.arrow_udf("double")
+    def share(texts: pa.Array) -> pa.Array:
+        return pa.array([s for part in _parts(texts) for s in shared.value.shares(part)], pa.float64())
+
+    found = _sample(labelled, rows_per_language).select("lang", share("text").alias("share"))
+    return {r.lang: r.usual for r in found.groupBy("lang").agg(F.median("share").alias("usual")).collect()}
+
+
+def in_known_language(docs: DataFrame, filters: LanguageFilter, usual: dict[str, float]) -> DataFrame:
+    """The rows of `docs` in a learned language, by the `usual` shares; null texts and those without letters go."""
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    @F.arrow_udf("boolean")
+    def recognised(texts: pa.Array) -> pa.Array:
+        return pa.array([known for part in _parts(texts) for known in shared.value.recognised(part, usual)], pa.bool_())
+
+    return docs.filter(recognised("text"))

@@ -118,6 +118,18 @@ def test_copies_of_a_text_teach_a_language_nothing_more(spark):
     assert np.array_equal(once.slots, often.slots)
 
 
+def test_texts_in_unlearned_languages_go_and_clean_ones_stay(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: other languages, another script and random letters
+    foreign = ["Ala ma kota i psa, a kot ma mleko w misce; dzień dobry państwu, jak się macie?", "Привет, как дела? Сегодня хорошая погода. " * 5,
+               "Hyvää huomenta, tänään on kaunis päivä ja aurinko paistaa", "xqzj wvkq zzxq the qqxz jjkw " * 5, "日本語の文章です。今日はいい天気", "12 34", None]
+    short = ["Hello", "The cat sat on the mat.", "Das ist gut."]
+    more = spark.createDataFrame([(-k, t, None) for k, t in enumerate(foreign + short, 1)], docs.schema)
+    kept = {r.doc_id for r in corpus_pipeline.in_a_language(spark, docs.unionByName(more), sf01).select("doc_id").collect()}
+    assert {k for k in kept if k < 0} == {-8, -9, -10}
+    assert len(kept) - 3 >= 0.999 * docs.count()
+
+
 def test_licences_are_found_in_order_and_once(spark, odd_docs):
     s = licenses.SENTENCES
     full = "My code.\n\n" + "\n".join(s[k] for k in ("mit-grant", "mit-copies", "mit-as-is", "mit-liability"))
