@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import byte_bpe, imatch, language, licenses, likelihood, packing, personal_data, search, simhash, url_filter
+from feedmart.llm import byte_bpe, collocations, exact_dedup, imatch, language, licenses, likelihood, packing, personal_data, search, simhash, url_filter
 from feedmart.llm.tables import read, stored
 
 
@@ -107,3 +107,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match each document whose id is divisible by 20."""
     docs = read(spark, data_dir, "documents")
     return search.best_matches(docs, docs.filter("doc_id % 20 = 0"), k=10)
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the one that stays of those with its text, found through a new index of texts."""
+    answers = exact_dedup.DigestIndex(spark).add(read(spark, data_dir, "documents"), "documents")
+    return answers.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language of the documents."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
