@@ -21,6 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ SEPARATED = bytes.maketrans(STOPS + b"\t", b"." * len(STOPS) + b" ")
 TILE = 9
 """Bits of a word's number within a tile."""
 SIEVE_BITS = 27
+"""A sieve has at most two to this power of bits (16 MB), and sixteen for each phrase if that is less."""
 TOKENS = 4_000_000
 """Tokens that are counted at a time."""
 
@@ -48,27 +50,29 @@ class Sieve:
     """Tells of most phrases that aren't frequent that they aren't; never errs on those that are."""
 
     def __init__(self, bits: np.ndarray):
-        self.bits = bits
+        self.bits, self.size = bits, 6 + len(bits).bit_length() - 1
 
     @staticmethod
     def of(phrases: DataFrame) -> Sieve:
         """From the `key` of each frequent phrase: its words' hashes in a row."""
+        size = min(SIEVE_BITS, max(10, 4 + phrases.count().bit_length()))
+
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    at = _mixed(_hashes(batch["key"])) >> np.uint64(64 - SIEVE_BITS)
+                    at = _mixed(_hashes(batch["key"])) >> np.uint64(64 - size)
                     word, one = (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63))
                     order = np.argsort(word, kind="stable")
                     starts = np.flatnonzero(np.diff(word[order], prepend=-1))
                     yield pa.record_batch([pa.array(word[order][starts]), pa.array(np.bitwise_or.reduceat(one[order], starts).view(np.int64))], ["place", "bits"])
 
         filled = phrases.select("key").mapInArrow(places, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-        bits = np.zeros(1 << SIEVE_BITS - 6, np.uint64)  # 16 MB, however many phrases there are
+        bits = np.zeros(1 << size - 6, np.uint64)
         bits[filled["place"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
         return Sieve(bits)
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        at = _mixed(hashes) >> np.uint64(64 - SIEVE_BITS)
+        at = _mixed(hashes) >> np.uint64(64 - self.size)
         return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -158,12 +162,10 @@ def count_phrases(ids: np.ndarray, words: list[bytes], sieves: list[Sieve]) -> t
     raise AssertionError
 
 
-def _counted(docs: DataFrame, sieves: list[Sieve]) -> DataFrame:
+def _counted(docs: DataFrame, sieves: list[Broadcast[Sieve]]) -> DataFrame:
     """(lang, key, word, n) of each phrase with one word more than `sieves`; `word` is null but for single words."""
-    shared = docs.sparkSession.sparkContext.broadcast([s.bits for s in sieves])
-
     def rows(lang: str, ids: list[np.ndarray], words: list[bytes]) -> pa.RecordBatch:
-        hashes, n = count_phrases(np.concatenate(ids), words, [Sieve(b) for b in shared.value])
+        hashes, n = count_phrases(np.concatenate(ids), words, [s.value for s in sieves])
         keys = np.ascontiguousarray(hashes.astype("<u8"))
         at = (np.arange(len(n) + 1) * 8 * hashes.shape[1]).astype(np.int32)
         binary = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(at), pa.py_buffer(keys)])
@@ -215,9 +217,11 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int =
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     frequent, sieves = [stored(words.filter(F.col("n") >= least).select("lang", "key", "n"))], []
     for _ in range(2, longest + 1):
-        sieves.append(Sieve.of(frequent[-1]))
+        sieves.append(docs.sparkSession.sparkContext.broadcast(Sieve.of(frequent[-1])))
         counts = _counted(docs, sieves).groupBy("lang", "key").agg(F.sum("n").alias("n"))
         frequent.append(stored(counts.filter(F.col("n") >= least)))
+    for sieve in sieves:
+        sieve.destroy()
 
     known = frequent[0]
     for phrases in frequent[1:]:
