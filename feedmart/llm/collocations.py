@@ -33,7 +33,7 @@ TILE = 9
 """Bits of a word's number within a tile."""
 SIEVE_BITS = 27
 """A sieve has at most two to this power of bits (16 MB), and sixteen for each phrase if that is less."""
-TOKENS = 4_000_000
+TOKENS = 2_000_000
 """Tokens that are counted at a time."""
 
 
@@ -164,14 +164,20 @@ def count_phrases(ids: np.ndarray, words: list[bytes], sieves: list[Sieve]) -> t
 
 def _counted(docs: DataFrame, sieves: list[Broadcast[Sieve]]) -> DataFrame:
     """(lang, key, word, n) of each phrase with one word more than `sieves`; `word` is null but for single words."""
-    def rows(lang: str, ids: list[np.ndarray], words: list[bytes]) -> pa.RecordBatch:
+    def rows(lang: str, ids: list[np.ndarray], words: list[bytes]) -> Iterator[pa.RecordBatch]:
         hashes, n = count_phrases(np.concatenate(ids), words, [s.value for s in sieves])
         keys = np.ascontiguousarray(hashes.astype("<u8"))
         at = (np.arange(len(n) + 1) * 8 * hashes.shape[1]).astype(np.int32)
         binary = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(at), pa.py_buffer(keys)])
         seen = np.bincount(np.concatenate(ids), minlength=len(words)) if not sieves else None
         names = pa.nulls(len(n), pa.binary()) if sieves else pa.array([w for w, m in zip(words[1:], seen[1:].tolist(), strict=True) if m], pa.binary())
-        return pa.record_batch([pa.array([lang] * len(n), pa.string()), binary, names, pa.array(n)], ["lang", "key", "word", "n"])
+        whole = pa.record_batch([pa.repeat(pa.scalar(lang, pa.string()), len(n)), binary, names, pa.array(n)], ["lang", "key", "word", "n"])
+        yield from (whole.slice(k, 100_000) for k in range(0, len(n), 100_000))
+
+    def flushed(held: dict[str, tuple[list[np.ndarray], defaultdict]]) -> Iterator[pa.RecordBatch]:
+        while held:
+            lang, (ids, number) = held.popitem()
+            yield from rows(lang, ids, list(number))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple[list[np.ndarray], defaultdict]] = {}
@@ -188,9 +194,9 @@ def _counted(docs: DataFrame, sieves: list[Broadcast[Sieve]]) -> DataFrame:
                     size += len(part)
                 ids.append(np.zeros(1, np.int64))
                 if size >= TOKENS:
-                    yield from (rows(lang, ids, list(number)) for lang, (ids, number) in held.items())
-                    held, size = {}, 0
-        yield from (rows(lang, ids, list(number)) for lang, (ids, number) in held.items())
+                    yield from flushed(held)
+                    size = 0
+        yield from flushed(held)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(counted, "lang string, key binary, word binary, n long")
