@@ -11,10 +11,13 @@ session setting `spark.feedmart.output.dir`, else below the SQL warehouse folder
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import cleansing, marts as m, reports
+from feedmart.operators.refresh import MartStore
 from feedmart.session import materialize
 from feedmart.sources import folder, landing, sinks, tables
 
@@ -108,3 +111,17 @@ def data_marts(spark: SparkSession, files: DataFrame, all_lines: DataFrame, out:
     stats = m.mart_stats(marts)
     sinks.write_csv(stats, f"{out}/Data_Marts_Rows")
     return stats
+
+
+def refresh_marts(spark: SparkSession, store: MartStore, files: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Adds the landing files to stored marts; files that can't be read are listed beside them. Returns the new fact rows."""
+    quarantine = landing.quarantined_files(files, all_lines, LANDING).filter(F.col("reader") == landing.RAW)
+    sinks.write_tables([("Quarantined_Files", quarantine)], store.path)
+    return store.refresh(landing.read_feed_raw(landing.landing_lines(files, all_lines, LANDING)))
+
+
+def mart_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Builds the marts from the archive in a new folder, then adds the landing files; returns their fact rows."""
+    store = MartStore(spark, out_dir or f"{output_dir(spark, 'stored_marts')}/{uuid4().hex}")
+    store.refresh(tables.order_lines(spark, data_dir))
+    return refresh_marts(spark, store, tables.feed_files(spark, data_dir), tables.feed_lines(spark, data_dir))
