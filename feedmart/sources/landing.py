@@ -51,8 +51,9 @@ def file_manifest(feed_files: DataFrame) -> DataFrame:
                     .otherwise("ok").alias("status")))
 
 
-def _is_blank(line: Column) -> Column:
-    return line.rlike(r"^\s*$")
+def is_blank(line: str | Column) -> Column:
+    """Whether the typed reader passes over a line."""
+    return drop_trailing_cr(line).rlike(r"^\s*$")
 
 
 def _typed_fields(line: Column) -> Column:
@@ -77,7 +78,7 @@ def _with_headers(lines: DataFrame) -> DataFrame:
 
 def _long_rows(lines_with_headers: DataFrame) -> DataFrame:
     """Per file: first line_no too long for each reader (NULL when none)."""
-    typed_long = (~_is_blank(drop_trailing_cr(F.col("line")))
+    typed_long = (~is_blank("line")
                   & (F.size(_typed_fields(F.col("line"))) > F.size("__typed_header")))
     raw_long = F.size(_raw_fields(F.col("line"))) > F.size("__raw_header")
     return (lines_with_headers.groupBy("file_name")
@@ -133,7 +134,7 @@ def read_feed_typed(lines: DataFrame) -> DataFrame:
     lh = _with_headers(lines)
     bad = _long_rows(lh).filter(F.col("__typed_bad").isNotNull()).select("file_name")
     data = (lh.join(bad, "file_name", "left_anti")
-            .filter(~_is_blank(drop_trailing_cr(F.col("line"))))
+            .filter(~is_blank("line"))
             .select("file_name", "line_no", "__typed_header",
                     _typed_fields(F.col("line")).alias("__fields")))
     numbered = number_rows(data, ["line_no"], bucket_on="line_no", out="row_pos",
