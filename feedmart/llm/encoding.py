@@ -13,7 +13,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 
 CUT = re.compile(r" (?=[^\s᠎​-‏⁠﻿])")
 """Blank before a visible character; odd invisible ones are left uncut to be safe."""
@@ -22,6 +24,18 @@ WORD = re.compile(r".*?[^\W\d_]+(?!\w)|.+", re.DOTALL)
 """Up to the end of a run of letters that no digit follows."""
 
 
+def text_parts(texts: pa.Array, most: int = 500_000) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about `most` characters; the last may be empty."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text.as_py())
+        size += len(part[-1] or "")
+        if size > most:
+            yield part
+            part, size = [], 0
+    yield part
+
+
 class _Cache(dict):
     """Ids by text, made by `encode` when first asked for; emptied when it holds `most` entries."""
 

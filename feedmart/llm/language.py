@@ -22,9 +22,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.encoding import text_parts
+
 LENGTHS = (2, 3, 4)
 RARE = 20_000
 HASHES = 3
@@ -160,10 +163,10 @@ def learn(labelled: DataFrame, rows_per_language: int = 2_000) -> LanguageFilter
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages = np.array(batch["lang"].to_pylist(), object)
-            for language in sorted(set(languages)):
-                grams, times = np.unique(ngrams([t for t, x in zip(batch["text"].to_pylist(), languages, strict=True) if x == language])[0], return_counts=True)
-                yield pa.record_batch([pa.array([language] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(times)], ["lang", "gram", "n"])
+            for language in pc.unique(batch["lang"]).to_pylist():
+                for texts in text_parts(batch["text"].filter(pc.equal(batch["lang"], language))):
+                    grams, times = np.unique(ngrams(texts)[0], return_counts=True)
+                    yield pa.record_batch([pa.repeat(language, len(grams)), pa.array(grams.view(np.int64)), pa.array(times)], ["lang", "gram", "n"])
 
     grams = (_sample(labelled, rows_per_language)
              .mapInArrow(counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
@@ -173,25 +176,13 @@ def learn(labelled: DataFrame, rows_per_language: int = 2_000) -> LanguageFilter
     return LanguageFilter({r.lang: np.array(r.grams, np.int64).view(np.uint64) for r in found})
 
 
-def _parts(texts: pa.Array) -> Iterator[list[str | None]]:
-    """The texts in order, in lists of about half a million characters; the last may be empty."""
-    part, size = [], 0
-    for text in texts.to_pylist():
-        part.append(text)
-        size += len(text or "")
-        if size > 500_000:
-            yield part
-            part, size = [], 0
-    yield part
-
-
 def _named(docs: DataFrame, filters: LanguageFilter) -> DataFrame:
     """`docs` with a column `_language` that holds the prediction and the score of the whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predicted(texts: pa.Array) -> pa.Array:
-        rows = [row for part in _parts(texts) for row in shared.value.predict(part)]
+        rows = [row for part in text_parts(texts) for row in shared.value.predict(part)]
         names, scores = zip(*rows, strict=True) if rows else ((), ())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
@@ -209,18 +200,23 @@ def usual_shares(labelled: DataFrame, filters: LanguageFilter, rows_per_language
 
     @F.arrow_udf("double")
     def share(texts: pa.Array) -> pa.Array:
-        return pa.array([s for part in _parts(texts) for s in shared.value.shares(part)], pa.float64())
+        return pa.array([s for part in text_parts(texts) for s in shared.value.shares(part)], pa.float64())
 
     found = _sample(labelled, rows_per_language).select("lang", share("text").alias("share"))
     return {r.lang: r.usual for r in found.groupBy("lang").agg(F.median("share").alias("usual")).collect()}
 
 
 def in_known_language(docs: DataFrame, filters: LanguageFilter, usual: dict[str, float]) -> DataFrame:
-    """The rows of `docs` in a learned language, by the `usual` shares; null texts and those without letters go."""
+    """The rows of `docs` in a learned language, by the `usual` shares; null texts and those without letters go.
+
+    Fails where rows can't be judged because no language was learned.
+    """
+    if not filters.languages and not docs.isEmpty():
+        raise ValueError("no language was learned: at least one row needs both a text and a lang")
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     @F.arrow_udf("boolean")
     def recognised(texts: pa.Array) -> pa.Array:
-        return pa.array([known for part in _parts(texts) for known in shared.value.recognised(part, usual)], pa.bool_())
+        return pa.array((known for part in text_parts(texts) for known in shared.value.recognised(part, usual)), pa.bool_())
 
     return docs.filter(recognised("text"))

@@ -11,7 +11,8 @@ of groups costs next to nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,16 +21,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmart.llm.encoding import WordCacheEncoder
+from feedmart.llm.byte_bpe import SPLIT_PATTERN, byte_characters
 
 
 @lru_cache(2)
-def _encoder(path: str) -> WordCacheEncoder:
+def encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Gives a text's ids by the byte-level BPE tokenizer in a `tokenizers` file.
+
+    Another library finds the same ids in a third of the time. It takes a
+    token's id for its rank, so ids must follow the order of the merges. Texts
+    that it refuses, with millions of blanks in a row, go to `tokenizers` itself.
+    """
+    import tiktoken
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # in a text, the name of a special token is ordinary text
-    return WordCacheEncoder(tokenizer)
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    names = {c: b for b, c in enumerate(byte_characters())}
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"the ids in {path} don't follow the order of its merges")
+    merged = set(merged)
+    ordinary = {t: i for t, i in model["vocab"].items() if len(t) == 1 or i in merged}
+    ranks = {bytes(map(names.__getitem__, t)): i for t, i in ordinary.items()}
+    fast, whole = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), Tokenizer.from_file(path)
+    whole.encode_special_tokens = True  # in a text, the name of a special token is ordinary text
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            return np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -39,28 +63,28 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     little-endian unsigned 32-bit integers. `tokenizer_file` is a path that
     every executor can open. Repeated rows each give their own pieces.
     """
-    end = int(end_id).to_bytes(4, "little")
+    names = ["doc_id", "piece", "start", "length", "ids"]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+
+    def record_batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True) if rows else [()] * 5
+        return pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encode = encoder(tokenizer_file)
         for batch in batches:
             rows, size = [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4").tobytes()
                 total = len(ids) // 4
                 starts = [0, *range((total - 1) % capacity + 1, total, capacity)]
-                for k, (a, b) in enumerate(zip(starts, [*starts[1:], total], strict=True)):
-                    rows.append((doc_id.as_py(), k, a, b - a, ids[4 * a:4 * b]))
+                rows += [(doc_id, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(starts, [*starts[1:], total], strict=True))]
                 size += len(ids)
-                if size > 16_000_000:
-                    yield _batch(rows)
+                if size > 4_000_000:
+                    yield record_batch(rows)
                     rows, size = [], 0
-            yield _batch(rows)
-
-    def _batch(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*rows, strict=True)) or [()] * 5
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                               ["doc_id", "piece", "start", "length", "ids"])
+            yield record_batch(rows)
+            pa.default_memory_pool().release_unused()
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary"))

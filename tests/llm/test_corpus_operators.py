@@ -59,6 +59,28 @@ def test_packing_keeps_every_token_once_and_fills_sequences(odd_docs, no_docs):
     assert packing.sequences(no_docs, path).count() == 0
 
 
+def test_packed_ids_are_those_of_the_tokenizer_file():
+    tokenizers = pytest.importorskip("tokenizers")
+    whole = tokenizers.Tokenizer.from_file(_tokenizer("byte_bpe_50k.json"))
+    whole.encode_special_tokens = True
+    encode, r = packing.encoder(_tokenizer("byte_bpe_50k.json")), random.Random(3)
+    parts = [" ", "  ", "a", "Zb", "é", "\n", "\t", "'s", " 12", "\0", ".", "\u200b", "日本", "\U0001f600", "<|endoftext|>", "\xa0", "_", "\u0301"]
+    for text in ["", " " * 2_000_000, *("".join(r.choices(parts, k=r.randint(1, 12))) for _ in range(3_000))]:
+        assert encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_the_pipeline_runs_from_documents_to_sequences(spark, sf01, scratch):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").limit(150)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch)
+    kept = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
+    assert kept <= {r.doc_id for r in docs.select("doc_id").collect()} and len(kept) > 100
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    with pytest.raises(ValueError, match="no language was learned"):
+        corpus_pipeline.in_a_language(spark, unlabelled, scratch)
+    assert corpus_pipeline.in_a_language(spark, unlabelled.limit(0), scratch).count() == 0
+
+
 def test_best_two_fit_needs_hardly_more_sequences_than_tokens_ask_for():
     lengths = np.random.default_rng(1).integers(1, 900, 5_000)
     sequence, _ = packing.best_two_fit(lengths, 1_000)
