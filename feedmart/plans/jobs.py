@@ -11,12 +11,13 @@ session setting `spark.feedmart.output.dir`, else below the SQL warehouse folder
 
 from __future__ import annotations
 
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators import cleansing, marts as m, reports
+from feedmart.operators import cleansing, marts as m, profiling, reports
 from feedmart.operators.refresh import MartStore
 from feedmart.session import materialize
 from feedmart.sources import folder, landing, sinks, tables
@@ -125,3 +126,22 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     store = MartStore(spark, out_dir or f"{output_dir(spark, 'stored_marts')}/{uuid4().hex}")
     store.refresh(tables.order_lines(spark, data_dir))
     return refresh_marts(spark, store, tables.feed_files(spark, data_dir), tables.feed_lines(spark, data_dir))
+
+
+def mart_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exports the marts of own and partner lines as CSV, reads them back and profiles each column.
+
+    Fails if a mart read back differs from the mart as built.
+    """
+    out = out_dir or f"{output_dir(spark, 'exported_marts')}/{uuid4().hex}"
+    feed = landing.union_feeds([tables.order_lines(spark, data_dir), tables.load(spark, data_dir, "partner_lines")])
+    marts = m.build_marts(materialize(cleansing.clean_strict(feed, keep_ordinal=True)))
+    profiles = []
+    for name, built, _ in marts.named():
+        built = materialize(built.drop("file_name", "row_pos"))
+        sinks.write_lossless_csv(built, f"{out}/{name}")
+        back = sinks.read_lossless_csv(spark, f"{out}/{name}", built.schema)
+        if profiling.row_digest(back) != profiling.row_digest(built):
+            raise RuntimeError(f"{name} read back from {out} differs from the mart as built")
+        profiles.append(profiling.column_profile(back, name))
+    return reduce(DataFrame.unionByName, profiles)

@@ -88,3 +88,11 @@ def customer_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_into_history(spark, out, cleansing.clean_basic(tables.order_lines(spark, data_dir)))
     landed = landing.landing_lines(tables.feed_files(spark, data_dir), tables.feed_lines(spark, data_dir), LANDING)
     return merge_into_history(spark, out, cleansing.clean_basic(landing.read_feed_typed(landed)))
+
+
+def fact_sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Own and partner sales lines with the customer's name and segment on the order date, beside today's segment."""
+    own = tables.order_lines(spark, data_dir)
+    lines = cleansing.clean_strict(landing.union_feeds([own, tables.load(spark, data_dir, "partner_lines")]))
+    columns = ["file_name", "row_pos", "order_id", "customer_id", "order_date", "sales", "profit"]
+    return history.with_valid_version(materialize(lines.select(columns)), materialize(history.customer_scd2_history(cleansing.clean_basic(own))))
