@@ -10,9 +10,8 @@ Line numbers come from the scan: Spark splits a large file into several
 byte ranges, and within a range `monotonically_increasing_id` follows the
 line order; ordering by (range start, id) gives the file's line order, and
 `number_rows` turns it into 0, 1, 2, ... without a single-task window.
-Hidden files (names starting with '_' or '.') are skipped by Spark's file
-listing, and an empty file yields no lines; both therefore appear in the
-listing but not among the lines, which is how the quarantine reports them.
+Spark's file listing skips hidden files (names starting with '_' or '.'), and
+an empty file yields no lines; `sources.delivered` lists and reads those too.
 """
 
 from __future__ import annotations
