@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.parse import month_start
 from feedmart.operators import cleansing, marts as m
+from feedmart.plans.jobs import output_dir
 from feedmart.session import materialize
-from feedmart.sources import tables
+from feedmart.sources import sinks, tables
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +77,12 @@ def fact_sales_natural_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.fact_sales(clean, m.dim_time(clean), m.dim_geography(clean), on="natural")
 
 
-def mart_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and distinct-key counts for the eight marts."""
+def mart_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Row and distinct-key counts for the eight marts, which are also written as CSV."""
     _, marts = _marts(spark, data_dir)
-    return m.mart_stats(marts)
+    stats = materialize(m.mart_stats(marts))
+    sinks.write_csv(stats, f"{output_dir(spark, 'mart_stats', out_dir)}/Data_Marts_Rows")
+    return stats
 
 
 def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,9 @@ def test_sales_reconciliation_keeps_its_laws(spark, sf001):
     for month in {month for _, month in rows}:
         assert count("delivered", month) >= count("basic", month) >= count("strict", month) <= count("fact", month)
     assert all(r.loss_lines == 0 for (stage, _), r in rows.items() if stage in ("strict", "fact"))
+
+
+def test_mart_statistics_are_written_as_csv(spark, sf001, scratch):
+    stats = marts.mart_stats(spark, sf001, scratch)
+    written = spark.read.schema(stats.schema).option("header", True).csv(f"{scratch}/Data_Marts_Rows")
+    assert sorted(written.collect()) == sorted(stats.collect()) and written.count() == 8
