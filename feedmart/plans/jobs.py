@@ -17,8 +17,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators import cleansing, marts as m, profiling, reports
+from feedmart.operators import cleansing, marts as m, profiling, repair, reports
 from feedmart.operators.refresh import MartStore
+from feedmart.operators.rules import file_headers
 from feedmart.session import materialize
 from feedmart.sources import folder, landing, sinks, tables
 
@@ -145,3 +146,16 @@ def mart_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
             raise RuntimeError(f"{name} read back from {out} differs from the mart as built")
         profiles.append(profiling.column_profile(back, name))
     return reduce(DataFrame.unionByName, profiles)
+
+
+def feed_repair_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mends flagged values of the archived feed, writes the repaired feed and returns the log of changes.
+
+    The log is written first and the feed repaired from it, so both always agree.
+    """
+    out = out_dir or f"{output_dir(spark, 'feed_repair')}/{uuid4().hex}"
+    rows = tables.order_lines(spark, data_dir)
+    sinks.write_tables([("Repair_Log", repair.repairs(rows, file_headers(tables.feed_files(spark, data_dir))))], out)
+    log = spark.read.parquet(f"{out}/Repair_Log")
+    sinks.write_tables([("Repaired_Feed", repair.repaired(rows, log))], out)
+    return log

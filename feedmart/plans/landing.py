@@ -26,3 +26,8 @@ def quarantined_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing files each reader must skip whole, with the reason and first bad line."""
     return landing.quarantined_files(tables.feed_files(spark, data_dir),
                                      tables.feed_lines(spark, data_dir))
+
+
+def landing_reader_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, skipped blank lines and NULL tokens of each landing file, for each of the two readers."""
+    return landing.reader_counts(tables.feed_files(spark, data_dir), tables.feed_lines(spark, data_dir))

@@ -30,7 +30,7 @@ from feedmart.functions.parse import (
     drop_trailing_cr, header_columns, null_if_token, split_literal, split_quoted, strip_line,
 )
 from feedmart.operators.sequence import number_rows
-from feedmart.schema import FEED_COLUMNS
+from feedmart.schema import FEED_COLUMNS, NULL_TOKENS
 
 TYPED = "typed"
 RAW = "raw"
@@ -156,6 +156,32 @@ def read_feed_raw(lines: DataFrame) -> DataFrame:
     return _name_fields(data, "__fields", "__raw_header", nullify=False)
 
 
+def reader_counts(feed_files: DataFrame, lines: DataFrame, folder: str = "incoming") -> DataFrame:
+    """What each reader makes of each delimited file: (file_name, reader, readable, data_rows, blank_lines, null_tokens).
+
+    blank_lines are those that the typed reader passes over, null_tokens the
+    fields it turns into NULL because of their text; both are 0 for the raw
+    reader, which keeps them. All counts of an unreadable file are 0.
+    """
+    files = file_manifest(feed_files).filter(F.col("folder") == folder).select("file_name").distinct()
+    blank = is_blank("line")
+    tokens = F.size(F.filter(_typed_fields(F.col("line")), lambda v: v.isin(NULL_TOKENS)))
+    counts = lines.filter(F.col("line_no") > 0).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(blank).alias("blank"), F.sum(F.when(~blank, tokens)).alias("tokens"))
+    readers = F.explode(F.array(
+        F.struct(F.lit(TYPED).alias("reader"), (F.col("lines") - F.col("blank")).alias("data_rows"),
+                 F.col("blank").alias("blank_lines"), F.col("tokens").alias("null_tokens")),
+        F.struct(F.lit(RAW).alias("reader"), F.col("lines").alias("data_rows"),
+                 F.lit(0).cast("bigint").alias("blank_lines"), F.lit(0).cast("bigint").alias("null_tokens"))))
+    skipped = quarantined_files(feed_files, lines, folder).select("file_name", "reader", F.lit(True).alias("__skipped"))
+    per_reader = files.join(counts, "file_name", "left").select("file_name", readers.alias("r")).select("file_name", "r.*")
+    readable = F.col("__skipped").isNull()
+    return per_reader.join(skipped, ["file_name", "reader"], "left").select(
+        "file_name", "reader", readable.alias("readable"),
+        *[F.when(readable, F.coalesce(F.col(c), F.lit(0))).otherwise(0).cast("bigint").alias(c)
+          for c in ("data_rows", "blank_lines", "null_tokens")])
+
+
 def landing_lines(feed_files: DataFrame, lines: DataFrame, folder: str = "incoming") -> DataFrame:
     """Lines of the delimited files that the manifest lists in `folder`."""
     files = file_manifest(feed_files).filter(F.col("folder") == folder).select("file_name").distinct()

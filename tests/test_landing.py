@@ -87,6 +87,23 @@ def test_typed_reader_matches_python_reader(spark, request, which):
     assert canon(got) == canon(expected)
 
 
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_reader_counts_match_a_plain_count(spark, request, which):
+    d = request.getfixturevalue(which)
+    skipped = {(r.file_name, r.reader) for r in landing_plans.quarantined_files(spark, d).collect()}
+    files = {r.file_name for r in landing_plans.file_manifest(spark, d).collect() if r.folder == "incoming"}
+    expected = {(f, reader): [0, 0, 0] for f in files for reader in ("typed", "raw")}
+    for f, no, line in _lines(d):
+        if no and f in files:
+            body = line.removesuffix("\r")
+            expected[f, "raw"][0] += 1
+            expected[f, "typed"][0] += bool(body.strip())
+            expected[f, "typed"][1] += not body.strip()
+            expected[f, "typed"][2] += sum(v in NULL_TOKENS for v in split_quoted_py(body)) if body.strip() else 0
+    expected = [(*k, k not in skipped, *(v if k not in skipped else [0, 0, 0])) for k, v in expected.items()]
+    assert canon(rows_of(landing_plans.landing_reader_counts(spark, d))) == canon(expected)
+
+
 def test_split_quoted_handles_quotes(spark):
     from feedmart.functions.parse import split_quoted
     samples = ['a||b', 'a|', 'x|"q|r"|y', 'x|12" × 9½"|z', '"a""b"|c', '"|"', '"', '""|x', '"a"b|c']
