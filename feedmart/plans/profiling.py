@@ -53,6 +53,16 @@ def late_arrival_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.late_arrival_lines(_lines(spark, data_dir), history.arrivals(tables.feed_files(spark, data_dir)))
 
 
+def monthly_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of each order month as they stood after each later delivery."""
+    return history.monthly_restatements(tables.order_lines(spark, data_dir), history.arrivals(tables.feed_files(spark, data_dir)))
+
+
+def feed_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Formats in which each feed column's values arrive, with their rows, values and files."""
+    return profiling.format_profile(tables.order_lines(spark, data_dir))
+
+
 def customer_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of each customer's name and segment."""
     return history.customer_scd2_history(_lines(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from feedmart.plans.marts_sql import BASIC_CTE, DEDUP_CTE, FEED
+from feedmart.plans.marts_sql import BASIC_CTE, DEDUP_CTE, FEED, sql_date, sql_num
 
 LINES = f"WITH {DEDUP_CTE},\n{BASIC_CTE}"
 
@@ -34,6 +34,24 @@ SELECT date_trunc('month', modified_at)::DATE AS delivery_month, count(*) AS lin
 FROM d GROUP BY 1
 """
 
+MONTHLY_SALES_RESTATEMENTS_SQL = f"""
+WITH arr AS (SELECT file_name, date_trunc('month', min(modified_at))::DATE AS delivery_month FROM feed_files
+             WHERE folder = 'archive' AND NOT coalesce(is_dir, false) GROUP BY file_name),
+l AS (SELECT {FEED}, min(delivery_month) AS delivery_month FROM order_lines JOIN arr USING (file_name) GROUP BY ALL),
+t AS (SELECT date_trunc('month', {sql_date('order_date')})::DATE AS order_month, delivery_month, {sql_num('sales')} AS sales
+      FROM l WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND customer_id IS NOT NULL AND sales IS NOT NULL),
+m AS (SELECT order_month, delivery_month, count(*) AS new_lines, coalesce(sum(sales), 0) AS new_sales
+      FROM t WHERE order_month IS NOT NULL GROUP BY ALL)
+SELECT *, sum(new_sales) OVER (PARTITION BY order_month ORDER BY delivery_month) AS sales_to_date FROM m
+"""
+
+FEED_FORMAT_PROFILE_SQL = f"""
+WITH cells AS (SELECT file_name, unnest([{", ".join(f"'{c}'" for c in FEED.split(", "))}]) AS column_name, unnest([{FEED}]) AS value FROM order_lines)
+SELECT column_name, regexp_replace(regexp_replace(value, '\\p{{L}}+', 'a', 'g'), '[0-9]', '9', 'g') AS format, count(*) AS row_count,
+       count(DISTINCT value) AS value_count, count(DISTINCT file_name) AS file_count, min(value) AS example
+FROM cells GROUP BY ALL
+"""
+
 CUSTOMER_SCD2_HISTORY_SQL = LINES + """,
 l AS (SELECT customer_id, order_date, file_name, row_pos, customer_name, segment,
              lag(customer_name) OVER w AS pn, lag(segment) OVER w AS ps, row_number() OVER w AS rn

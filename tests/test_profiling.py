@@ -12,7 +12,8 @@ from feedmart.plans import profiling, profiling_sql
 from feedmart.plans.marts_sql import BASIC_CTE, DEDUP_CTE
 from tests.oracle import assert_same, duck
 
-EXACT = ["heavy_hitter_customers", "normalized_duplicate_groups", "late_arrival_lines", "customer_scd2_history"]
+EXACT = ["heavy_hitter_customers", "normalized_duplicate_groups", "late_arrival_lines", "customer_scd2_history",
+         "monthly_sales_restatements", "feed_format_profile"]
 
 
 @pytest.mark.parametrize("name", EXACT)
