@@ -18,7 +18,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sentences of common licence texts and notices, by identifier
+# Sentences of common licence texts and notices, by identifier; any words may stand for what is in <>
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
     "mit-notice-2": "Licensed under the MIT License.",
@@ -31,7 +31,18 @@ SENTENCES = {
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-names": "Neither the name of <the copyright holder> nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-author": "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.",
+    "bsd-advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
+    "bsd-developed": "This product includes software developed by <the organization>.",
+    "zlib-as-is": "This software is provided 'as-is', without any express or implied warranty.",
+    "zlib-liability": "In no event will the authors be held liable for any damages arising from the use of this software.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0.",
+    "boost-title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "apache-license": "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.",
+    "apache-licensor": "\"Licensor\" shall mean the copyright owner or entity authorized by the copyright owner that is granting the License.",
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-notice-2": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-comply": "you may not use this file except in compliance with the License.",
@@ -39,6 +50,16 @@ SENTENCES = {
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
     "gpl3-redistribute": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl-redistribute": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
+    "gpl2-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "lgpl-redistribute": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation;",
+    "lgpl21-version": "either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl3-redistribute": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl3-redistribute": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl21-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     "gpl2-version": "either version 2 of the License, or (at your option) any later version.",
     "gpl-hope": "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "cc-by-nc": "Licensed under CC BY-NC 4.0.",
@@ -47,15 +68,32 @@ SENTENCES = {
     "cc0": "This work is dedicated to the public domain under CC0 1.0.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "mpl-title": "Mozilla Public License Version 2.0",
     "reserved": "All rights reserved.",
+    "spdx": "SPDX-License-Identifier:",
 }
 
+# Licences that a tag names by its identifier
+TAGGED = ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later",
+          "LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later", "MPL-2.0", "EPL-2.0", "BSL-1.0", "Zlib", "Unlicense", "CC0-1.0")
+SENTENCES |= {f"tag-{name}": name for name in TAGGED}
+
 # Licences as ordered sentences
 RULES = (
     ("MIT", ("mit-grant", "mit-copies", "mit-as-is", "mit-liability")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-developed", "bsd-names")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-author")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-notice-2", "apache-comply", "apache-copy")),
+    ("Apache-2.0", ("apache-title", "apache-license", "apache-licensor", "apache-notice-2", "apache-comply", "apache-copy")),
+    ("Apache-2.0", ("apache-title", "apache-license", "apache-licensor")),
+    ("Apache-2.0", ("apache-license", "apache-licensor")),
+    ("Zlib", ("zlib-as-is", "zlib-liability", "zlib-grant")),
+    ("LGPL-2.1-or-later", ("lgpl-redistribute", "lgpl21-version", "gpl-hope")),
+    ("LGPL-3.0-or-later", ("lgpl3-redistribute", "gpl-hope")),
+    ("AGPL-3.0-or-later", ("agpl3-redistribute", "gpl-hope")),
+    ("GPL-2.0-only", ("gpl2-only", "gpl-hope")),
     ("GPL-3.0-or-later", ("gpl3-redistribute", "gpl-hope")),
     ("GPL-2.0-or-later", ("gpl-redistribute", "gpl2-version", "gpl-hope")),
     ("ISC", ("isc-grant",)),
@@ -64,6 +102,19 @@ RULES = (
     ("Apache-2.0", ("apache-notice",)),
     ("GPL-3.0-or-later", ("gpl3-redistribute",)),
     ("GPL-2.0-or-later", ("gpl-redistribute", "gpl2-version")),
+    ("LGPL-2.1-or-later", ("lgpl-redistribute", "lgpl21-version")),
+    ("LGPL-3.0-or-later", ("lgpl3-redistribute",)),
+    ("AGPL-3.0-or-later", ("agpl3-redistribute",)),
+    ("GPL-2.0-only", ("gpl2-only",)),
+    ("GPL-2.0-only", ("gpl2-title",)),
+    ("GPL-3.0-only", ("gpl3-title",)),
+    ("LGPL-2.1-only", ("lgpl21-title",)),
+    ("LGPL-3.0-only", ("lgpl3-title",)),
+    ("AGPL-3.0-only", ("agpl3-title",)),
+    ("Apache-2.0", ("apache-title",)),
+    ("BSL-1.0", ("boost-notice",)),
+    ("BSL-1.0", ("boost-title",)),
+    ("MPL-2.0", ("mpl-title",)),
     ("GPL-3.0-only", ("gpl3-notice",)),
     ("MIT", ("mit-title",)),
     ("MIT", ("mit-notice",)),
@@ -75,18 +126,31 @@ RULES = (
     ("Unlicense", ("unlicense",)),
     ("MPL-2.0", ("mpl",)),
     ("All-Rights-Reserved", ("reserved",)),
+    *((name, ("spdx", f"tag-{name}")) for name in TAGGED),
 )
 
-SENTENCE_END = r"""[.;:]+["')\]]*\s+|(?<![!?])[!?]\s+|\n\s*\n"""
+SENTENCE_END = r"""(?<![.;:])[.;:]++["')\]]*+\s+|(?<![!?])[!?]\s+|\n\s*\n"""
 """A stop before white space, or an empty line; a single line break may lie inside a sentence."""
 
 
 def _plain(sentence: str) -> str:
-    """A known sentence as `normalised` leaves it."""
-    return re.sub(r"[\W_]+", " ", sentence.lower()).strip()
+    """A known sentence as `normalised` leaves it, without its free parts."""
+    return re.sub(r"[\W_]+", " ", re.sub("<.*?>", "", sentence.lower())).strip()
+
+
+def _wrapped(sentence: str) -> str:
+    """A pattern for a known sentence, or a part of one, over one or more lines."""
+    return _plain(sentence).replace(" ", "[ \n]")
+
+
+FREE = "|".join(f"(?<![^\n])({_wrapped(before)})" + (f"(?:[ \n][^ \n]++){{1,20}}?(?=[ \n]{_wrapped(after)})" if _plain(after) else "(?:[ \n][^ \n]++){1,20}$")
+                for before, after in (re.split("<.*?>", s) for s in SENTENCES.values() if "<" in s))
+"""The start of a known sentence with a free part of up to 20 words, which stands before the rest or at the end."""
+
 
+KEPT = "".join(f"${k}" for k in range(1, re.compile(FREE).groups + 1))
 
-KNOWN = "(?<![^\n])(?:" + "|".join(sorted({_plain(s).replace(" ", "[ \n]") for s in SENTENCES.values()}, key=lambda s: (-len(s), s))) + ")(?![^\n])"
+KNOWN = "(?<![^\n])(?:" + "|".join(sorted({_wrapped(s) for s in SENTENCES.values()}, key=lambda s: (-len(s), s))) + ")(?![^\n])"
 """Any known sentence, over one or more whole lines of `normalised` text; longer ones first."""
 
 
@@ -99,7 +163,7 @@ def sentence_ids(text: Column) -> Column:
     """The known sentences of a text in order, as `identifier@number ` with the number that each has in the text."""
     known = F.create_map(*(F.lit(x) for name, sentence in SENTENCES.items() for x in (_plain(sentence), name)))
     named = F.transform(F.split(text, SENTENCE_END), lambda s, k: F.array_join(F.transform(
-        F.regexp_extract_all(normalised(s), F.lit(KNOWN), F.lit(0)),
+        F.regexp_extract_all(F.regexp_replace(normalised(s), FREE, KEPT), F.lit(KNOWN), F.lit(0)),
         lambda found: F.concat(F.element_at(known, F.translate(found, "\n", " ")), F.lit("@"), k.cast("string"), F.lit(" "))), ""))
     return F.array_join(named, "")
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -172,6 +173,26 @@ def test_wrapped_licence_sentences_are_found_after_lines_without_a_stop(spark):
     assert found == [(0, "MIT"), (1, "ISC"), (2, "BSD-2-Clause"), (3, "MIT"), (3, "MIT")]
 
 
+def test_licences_with_free_parts_tags_and_notices_are_found(spark):
+    s = licenses.SENTENCES
+    bsd = "\n".join(s[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    names = "3. Neither the name of the Society for Invented Software, Inc\n   nor the names of its contributors may be used to endorse or promote products\nderived from this software without specific prior written permission."
+    lgpl = "This library is free software; " + " ".join(s[k] for k in ("lgpl-redistribute", "lgpl21-version")) + " It comes " + s["gpl-hope"]
+    texts = [f"{bsd}\n{names}", f"{bsd}\n{s['bsd-advertising']}\nThis product includes software developed by Jo Doe and friends.\n{names}", lgpl,
+             "                                 Apache License\n                           Version 2.0, January 2004\n\n1. Definitions.\n" + s["apache-license"] + "\n\n" + s["apache-licensor"],
+             "// SPDX-License-Identifier: GPL-2.0-or-later\n#include <x.h>", "Apache-2.0 or MIT\nMIT\n", "Neither the name of " + "word " * 30 + "nor the names of its contributors"]
+    found = [(r.doc_id, r.license) for r in licenses.licences(_texts(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [(0, "BSD-3-Clause"), (1, "BSD-4-Clause"), (2, "LGPL-2.1-or-later"), (3, "Apache-2.0"), (4, "GPL-2.0-or-later")]
+
+
+def test_licence_scan_takes_linear_time_for_stops(spark):
+    s = licenses.SENTENCES
+    texts = ["." * 2_000_000 + " " + s["mpl-title"], "?;.:!" * 200_000, "\n \n" * 200_000]
+    start = time.monotonic()
+    assert [(r.doc_id, r.license) for r in licenses.licences(_texts(spark, texts)).collect()] == [(0, "MPL-2.0")]
+    assert time.monotonic() - start < 60
+
+
 def test_search_finds_the_brute_force_best(spark, odd_docs, no_docs):
     r = random.Random(4)
     texts = [" ".join(r.choices("a b c d e f g h i j".split(), range(1, 11), k=r.randint(0, 60))) for _ in range(300)]
