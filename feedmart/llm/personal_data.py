@@ -117,12 +117,14 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, bool, str]]:
     """(start, kind, end, base, sign) of all candidates in order; wider ones lie clear of all others."""
     text = text or ""
     base = [(start, kind, end) for kind, start, end in base_spans(text)]
-    taken = sorted((start, end) for start, _, end in base)
+    taken = bytearray(len(text))
+    for start, _, end in base:
+        taken[start:end] = b"\1" * (end - start)
     found = [(start, kind, end, True, _sign(text, kind, start, end, True)) for start, kind, end in base]
     for kind, pattern in WIDER:
         for m in pattern.finditer(text) if NEEDED[kind](text) else ():
-            if all(m.end() <= a or b <= m.start() for a, b in taken):
-                taken.append(m.span())
+            if taken.find(1, *m.span()) < 0:
+                taken[m.start():m.end()] = b"\1" * (m.end() - m.start())
                 found.append((m.start(), kind, m.end(), False, _sign(text, kind, m.start(), m.end(), False)))
     return sorted(found)
 

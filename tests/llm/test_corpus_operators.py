@@ -193,6 +193,14 @@ def test_licence_scan_takes_linear_time_for_stops(spark):
     assert time.monotonic() - start < 60
 
 
+def test_many_wider_spans_take_linear_time():
+    text = "write to jo (at) example (dot) com, " * 40_000  # made-up address
+    start = time.monotonic()
+    spans = personal_data.find_spans(text)
+    assert len(spans) == 40_000 and time.monotonic() - start < 30
+    assert all(a[2] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_search_finds_the_brute_force_best(spark, odd_docs, no_docs):
     r = random.Random(4)
     texts = [" ".join(r.choices("a b c d e f g h i j".split(), range(1, 11), k=r.randint(0, 60))) for _ in range(300)]
