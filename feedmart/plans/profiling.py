@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import cleansing, graph, history, profiling
+from feedmart.operators.drift import DriftMonitor
 from feedmart.operators.rules import feed_columns_present
 from feedmart.plans.jobs import LANDING, output_dir
 from feedmart.session import materialize
@@ -106,3 +107,9 @@ def fact_sales_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = cleansing.clean_strict(landing.union_feeds([own, tables.load(spark, data_dir, "partner_lines")]))
     columns = ["file_name", "row_pos", "order_id", "customer_id", "order_date", "sales", "profit"]
     return history.with_valid_version(materialize(lines.select(columns)), materialize(history.customer_scd2_history(cleansing.clean_basic(own))))
+
+
+def delivery_drift_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each archived file's measures compared with those of all earlier files, from summaries stored anew."""
+    monitor = DriftMonitor(spark, out_dir or f"{output_dir(spark, 'delivery_drift')}/{uuid4().hex}")
+    return monitor.observe(tables.order_lines(spark, data_dir), history.arrivals(tables.feed_files(spark, data_dir)))
