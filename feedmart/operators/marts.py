@@ -18,33 +18,46 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.sequence import attach_key, first_appearance_key
 from feedmart.schema import MART_NAMES
+from feedmart.session import materialize
+
+
+CUSTOMER_COLS = ["customer_id", "customer_name", "segment"]
+PRODUCT_COLS = ["product_id", "product_name", "sub_category", "category"]
+GEOGRAPHY_COLS = ["country", "state", "city", "postal_code", "region"]
+TIME_COLS = ["order_date", "ship_date"]
+
+
+def members(clean: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct `cols` of the cleaned rows, each with the `__ord` of its first row.
+
+    A dimension needs no more of the rows, whatever it numbers, so this one
+    aggregation is computed once in place of several passes over the feed.
+    """
+    return materialize(clean.groupBy(*cols).agg(F.min("__ord").alias("__ord")))
 
 
 def dim_customer(clean: DataFrame) -> DataFrame:
-    cols = ["customer_id", "customer_name", "segment"]
     keys = first_appearance_key(clean, ["segment"], "segment_id")
-    return attach_key(clean.select(*cols).distinct(), keys, ["segment"], "segment_id")
+    return attach_key(clean.select(*CUSTOMER_COLS).distinct(), keys, ["segment"], "segment_id")
 
 
 def dim_product(clean: DataFrame) -> DataFrame:
-    cols = ["product_id", "product_name", "sub_category", "category"]
     keys = first_appearance_key(clean, ["sub_category"], "sub_category_id")
-    return attach_key(clean.select(*cols).distinct(), keys, ["sub_category"], "sub_category_id")
+    return attach_key(clean.select(*PRODUCT_COLS).distinct(), keys, ["sub_category"], "sub_category_id")
 
 
 def dim_geography(clean: DataFrame) -> DataFrame:
     """Keyed by (country, state, postal_code): two cities sharing a code share the id."""
-    cols = ["country", "state", "city", "postal_code", "region"]
     triple = ["country", "state", "postal_code"]
     geo_keys = first_appearance_key(clean, triple, "geography_id", nulls_get_zero=False)
     region_keys = first_appearance_key(clean, ["region"], "region_id")
-    d = attach_key(clean.select(*cols).distinct(), geo_keys, triple, "geography_id", missing=None)
+    d = attach_key(clean.select(*GEOGRAPHY_COLS).distinct(), geo_keys, triple, "geography_id", missing=None)
     return attach_key(d, region_keys, ["region"], "region_id")
 
 
 def dim_time(clean: DataFrame) -> DataFrame:
     """Distinct (order_date, ship_date) pairs; a pair with NULL parts gets an ordinary id."""
-    return first_appearance_key(clean, ["order_date", "ship_date"], "date_id", nulls_get_zero=False)
+    return first_appearance_key(clean, TIME_COLS, "date_id", nulls_get_zero=False)
 
 
 def dim_segment(customer: DataFrame) -> DataFrame:
@@ -109,14 +122,14 @@ class Marts:
 
 
 def build_marts(clean: DataFrame) -> Marts:
-    customer = dim_customer(clean)
-    product = dim_product(clean)
-    geography = dim_geography(clean)
-    time = dim_time(clean)
+    """All marts of cleaned rows that carry `__ord`; the rows are read once for each dimension and for the fact."""
+    products = members(clean, PRODUCT_COLS)
+    customer, product = dim_customer(members(clean, CUSTOMER_COLS)), dim_product(products)
+    geography, time = dim_geography(members(clean, GEOGRAPHY_COLS)), dim_time(members(clean, TIME_COLS))
     return Marts(
         customer=customer, product=product, geography=geography, time=time,
         segment=dim_segment(customer),
-        product_category=dim_product_category(clean, product),
+        product_category=dim_product_category(products, product),
         region=dim_region(geography),
         fact=fact_sales(clean, time, geography),
     )

@@ -171,15 +171,16 @@ def missing_required_columns(rows: DataFrame, headers: DataFrame,
 def row_findings(ctx: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """One row per (row, rule that flags it), carrying all the row's columns.
 
-    Built as one projection and an explode, so every rule shares one pass over
-    the rows. Column pruning drops the carried columns when callers do not
-    select them.
+    The rules are one projection of plain flags, so they share one pass over
+    the rows and Spark's compiled code parses each value once. Column pruning
+    drops the carried columns when callers do not select them.
     """
     rules = rules or ROW_RULES
-    labels = F.array_compact(F.array(*[F.when(r.fires(), F.lit(r.label)) for r in rules]))
     cols = [c for c in ctx.columns if c not in (HEADER_COL, CONFLICT_COL)]
-    return (ctx.select(*cols, F.explode(labels).alias("inconsistency_type"))
-            .select("inconsistency_type", *cols))
+    flags = ctx.select(*cols, *[r.fires().alias(f"__{r.name}") for r in rules])
+    labels = F.array(*[F.when(F.col(f"__{r.name}"), F.lit(r.label)) for r in rules])
+    return (flags.select(F.explode(labels).alias("inconsistency_type"), *cols)
+            .filter(F.col("inconsistency_type").isNotNull()))
 
 
 def quality_findings(rows: DataFrame, headers: DataFrame) -> DataFrame:
