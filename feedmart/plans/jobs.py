@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import cleansing, marts as m, profiling, repair, reports
+from feedmart.operators.history import arrivals
 from feedmart.operators.refresh import MartStore
 from feedmart.operators.rules import file_headers
 from feedmart.session import materialize
@@ -129,6 +130,19 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     return refresh_marts(spark, store, tables.feed_files(spark, data_dir), tables.feed_lines(spark, data_dir))
 
 
+def delivery_recall_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Builds the marts from the archive in a new folder, then takes the quarter-end deliveries back out.
+
+    Returns the sales lines that left and the copies from other files that took their place.
+    """
+    store = MartStore(spark, out_dir or f"{output_dir(spark, 'recalled_marts')}/{uuid4().hex}")
+    feed = tables.order_lines(spark, data_dir)
+    store.refresh(feed)
+    recalled = arrivals(tables.feed_files(spark, data_dir)).filter(F.month("modified_at").isin(1, 4, 7, 10)).select("file_name")
+    changed = store.settle(feed.join(recalled, "file_name", "left_anti"), recalled)
+    return changed.select("file_name", "row_pos", "action", "order_id", "sales", "profit")
+
+
 def mart_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exports the marts of own and partner lines as CSV, reads them back and profiles each column.
 
