@@ -16,7 +16,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the least-squares line of profit margin against discount."""
-    return models.profit_margin_model(_lines(spark, data_dir))
+    return models.profit_margin_model(cleansing.clean_basic(tables.order_lines(spark, data_dir)))
 
 
 def negative_profit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def normalized_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame
 
 def late_arrival_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late lines arrive after their order date, per delivery month."""
-    return history.late_arrival_lines(_lines(spark, data_dir), history.arrivals(tables.feed_files(spark, data_dir)))
+    return history.late_arrival_lines(cleansing.clean_basic(tables.order_lines(spark, data_dir)), history.arrivals(tables.feed_files(spark, data_dir)))
 
 
 def monthly_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
