@@ -141,6 +141,16 @@ def test_copies_of_a_text_teach_a_language_nothing_more(spark):
     assert np.array_equal(once.slots, often.slots)
 
 
+def test_every_labelled_text_counts_for_the_usual_share(spark):
+    # Made up for the test: 900 texts of known words, then 1,100 that are known by half
+    known, strange = "abab baba " * 20, "cdfg hjkl " * 20
+    filters = language.LanguageFilter({"xx": np.unique(language.ngrams([known])[0])})
+    texts = [known + "a" * (k % 30) + "b" * (k // 30) for k in range(900)] + [known + strange + "a" * (k % 30) + "b" * (k // 30) for k in range(1100)]
+    shares = sorted(round(s, 4) for s in filters.shares(texts))
+    usual = language.usual_shares(_texts(spark, texts).withColumn("lang", F.lit("xx")), filters)
+    assert usual == {"xx": pytest.approx((shares[999] + shares[1000]) / 2)}
+
+
 def test_texts_in_unlearned_languages_go_and_clean_ones_stay(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
     # Made up for the test: other languages, another script and random letters
