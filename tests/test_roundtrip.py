@@ -6,7 +6,7 @@ import datetime as dt
 import random
 
 from feedmart.operators.history import with_valid_version
-from feedmart.operators.profiling import column_profile, row_digest
+from feedmart.operators.profiling import column_profile, digest_while, row_digest
 from feedmart.plans import jobs
 from feedmart.sources import sinks
 
@@ -45,3 +45,9 @@ def test_each_line_gets_the_version_valid_on_its_date(spark):
         valid = max(((f, v, n, s) for i, v, n, s, f, _ in history if i == c and d and f <= d), key=lambda x: x[:2], default=(None,) * 4)
         expected.append((k, c, d, *valid[1:], next((s for i, _, _, s, _, now in history if i == c and now), None)))
     assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_digest_taken_while_writing_equals_that_of_the_table(spark, scratch):
+    df = spark.range(1000).selectExpr("id", "if(id % 7 = 0, null, concat('n', id)) as name", "id / 3 as share").repartition(5)
+    assert digest_while(df, lambda rows: sinks.write_lossless_csv(rows, f"{scratch}/csv", compression="gzip")) == row_digest(df)
+    assert row_digest(sinks.read_lossless_csv(spark, f"{scratch}/csv", df.schema)) == row_digest(df)
