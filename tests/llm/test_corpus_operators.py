@@ -11,6 +11,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,6 +227,20 @@ def test_search_finds_the_brute_force_best(spark, odd_docs, no_docs):
     assert search.best_matches(no_docs, no_docs).count() == 0
 
 
+def test_search_returns_only_the_best_of_all_its_shards():
+    r = np.random.default_rng(5)
+    held = [np.sort(r.choice(40, 12, replace=False)) for _ in range(600)]
+    docs = pa.table({"doc_id": range(600), "length": [12] * 600, "terms": [t.astype("<u8").tobytes() for t in held], "times": [np.ones(12, "<i4").tobytes()] * 600})
+    queries = pa.table({"doc_id": range(30), "asked": held[:30], "weights": [np.log(2.0 + t) for t in held[:30]]})
+    found = []
+    for shard in (600, 50):
+        best = search.Best(queries, 7)
+        for at in range(0, 600, shard):
+            best.add(docs.slice(at, shard), 12.0)
+        found.append(pa.Table.from_batches(best.rows()))
+    assert found[0].num_rows == 30 * 7 and found[0] == found[1]
+
+
 def test_equal_long_texts_have_equal_scores_in_every_shard(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 40)
     r = random.Random(6)
